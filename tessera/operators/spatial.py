@@ -72,13 +72,13 @@ def spatial_join(points: DataFrame, rects: DataFrame, cell_size: float | None =
                  broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Every (rectangle, point) pair with the point inside the rectangle, edges included.
 
-    Columns: ``rect_id``, ``point_id``, ``x``, ``y``.  A point row present p times and a
-    rectangle row present r times give p * r rows.  Equal to the plain range predicate
-    over all pairs for any ``cell_size``.
+    Columns: ``rect_id`` and the point's columns (``point_id``, ``x``, ``y`` for a point
+    table).  A point row present p times and a rectangle row present r times give p * r
+    rows.  Equal to the plain range predicate over all pairs for any ``cell_size``.
     """
-    pts = usable_points(points).select("point_id", "x", "y")
+    pts = usable_points(points)
     pairs = grid_join(pts, _rect_boxes(rects), cell=cell_size, broadcast_rows=broadcast_rows)
-    return pairs.select("rect_id", "point_id", "x", "y")
+    return pairs.select("rect_id", *pts.columns)
 
 
 def spatial_join_window(points: DataFrame, rects: DataFrame, window: WindowLike,
@@ -89,7 +89,8 @@ def spatial_join_window(points: DataFrame, rects: DataFrame, window: WindowLike,
     touching it (a rectangle holding a point in the window must touch the window).
     """
     w = as_window(window)
-    return spatial_join(points_in_window(points, w), rects_overlapping_window(rects, w), cell_size)
+    rects_w = rects_overlapping_window(rects, w).select("rect_id", "x", "y", "width", "height")
+    return spatial_join(points_in_window(points, w), rects_w, cell_size)
 
 
 def _window_boxes(windows: DataFrame) -> DataFrame:
@@ -138,8 +139,8 @@ def rects_per_point(points: DataFrame, rects: DataFrame, cell_size: float | None
 
 def points_outside_rects(points: DataFrame, rects: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Usable point rows inside no usable rectangle (repeats kept): ``point_id``, ``x``, ``y``."""
-    pts = usable_points(points).select("point_id", "x", "y")
-    return grid_join(pts, _rect_boxes(rects), how="left_anti", cell=cell_size).select("point_id", "x", "y")
+    pts = usable_points(points)
+    return grid_join(pts, _rect_boxes(rects), how="left_anti", cell=cell_size).select(*pts.columns)
 
 
 def top_rects_by_points(points: DataFrame, rects: DataFrame, k: int = 20, cell_size: float | None = None) -> DataFrame:
@@ -211,7 +212,7 @@ def window_summary(points: DataFrame, rects: DataFrame, windows: DataFrame, cell
     pts = usable_points(points).select("x", "y")
     n_points = grid_join(pts, wb, spec=spec).groupBy("window_id").agg(F.count(F.lit(1)).alias("n_points"))
     n_rects = rects_touching_windows(rects, windows).groupBy("window_id").agg(F.count(F.lit(1)).alias("n_rects"))
-    pairs = spatial_join(points, rects, cell_size).select("x", "y")
+    pairs = spatial_join(points.select("x", "y"), rects, cell_size).select("x", "y")
     n_pairs = grid_join(pairs, wb, spec=spec).groupBy("window_id").agg(F.count(F.lit(1)).alias("n_pairs"))
     out = wb.select("window_id")
     for part in (n_points, n_rects, n_pairs):

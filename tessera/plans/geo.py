@@ -14,7 +14,7 @@ DEFAULT_WINDOW_ID = 1
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "geo_points")
+    return table(spark, data_dir, "geo_points").select("point_id", "x", "y")
 
 
 def _rects(spark: SparkSession, data_dir: str) -> DataFrame:
