@@ -171,12 +171,21 @@ def grid_join(
     small, big = _split_levels(spec, broadcast_rows)
 
     def matched(pc: DataFrame, bc: DataFrame, keys: list[str], jtype: str, bcast: bool) -> DataFrame:
-        b = F.broadcast(bc) if bcast else bc
-        cond = [pc[k] == b[k] for k in keys]
-        test = contains(pc[x], pc[y], b["xmin"], b["xmax"], b["ymin"], b["ymax"])
-        j = pc.join(b, cond + [test], jtype)
+        # Aliased sides keep the condition unambiguous when both come from one input.
+        p = pc.alias("_p")
+        b = (F.broadcast(bc) if bcast else bc).alias("_b")
+
+        def pcol(c: str):
+            return F.col(f"_p.`{c}`")
+
+        def bcol(c: str):
+            return F.col(f"_b.`{c}`")
+
+        cond = [pcol(k) == bcol(k) for k in keys]
+        test = contains(pcol(x), pcol(y), bcol("xmin"), bcol("xmax"), bcol("ymin"), bcol("ymax"))
+        j = p.join(b, cond + [test], jtype)
         if jtype == "inner":
-            j = j.select(*[pc[c] for c in pc.columns], *[b[c] for c in b.columns if c not in keys])
+            j = j.select(*[pcol(c).alias(c) for c in pc.columns], *[bcol(c).alias(c) for c in bc.columns if c not in keys])
         return j
 
     if how == "inner":

@@ -23,7 +23,7 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     ``monotonically_increasing_id`` orders lines inside a split; per-split line counts,
     scanned per file on the small split table, turn that into line numbers.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_bs"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -49,22 +49,26 @@ def _tokens(lines: DataFrame, keep: list[str]) -> DataFrame:
     return lines.select(*keep, F.explode(F.split(F.col("text"), r"[ \t]+")).alias("token")).where(F.col("token") != "")
 
 
-def _number(field: Column, what: str) -> Column:
-    """Parse a decimal float; a non-number fails the query with a message naming it."""
-    return F.when(field.rlike(NUMBER_PATTERN), field.cast("double")).otherwise(
-        F.raise_error(F.concat(F.lit(f"not a number in {what}: "), F.coalesce(field, F.lit("<missing>"))))
-    )
+def _is_number(field: Column) -> Column:
+    return F.coalesce(field.rlike(NUMBER_PATTERN), F.lit(False))
+
+
+def _fail_unless(df: DataFrame, ok: Column, message: Column) -> DataFrame:
+    """Fail the query on the first row where ``ok`` is false, naming it in the error.
+
+    Kept as a filter of its own, so the check stays in the plan and values elsewhere
+    are plain casts (small generated code even when filters are pushed into them).
+    """
+    return df.where(F.coalesce(F.when(~ok, F.raise_error(message)).cast("boolean"), F.lit(True)))
 
 
 def parse_points(lines: DataFrame) -> DataFrame:
     """``x``, ``y`` per point token; a token without exactly two numeric fields fails the read."""
     toks = _tokens(lines, []).withColumn("_f", F.split("token", ",", -1))
-    bad = F.size("_f") != 2
-    return toks.select(
-        F.when(bad, F.raise_error(F.concat(F.lit("a point token needs two fields: "), F.col("token"))))
-        .otherwise(_number(F.col("_f")[0], "point x")).alias("x"),
-        _number(F.get(F.col("_f"), 1), "point y").alias("y"),
-    )
+    x, y = F.get(F.col("_f"), 0), F.get(F.col("_f"), 1)
+    ok = (F.size("_f") == 2) & _is_number(x) & _is_number(y)
+    checked = _fail_unless(toks, ok, F.concat(F.lit("malformed point token: "), F.col("token")))
+    return checked.select(x.try_cast("double").alias("x"), y.try_cast("double").alias("y"))
 
 
 def parse_shapes(lines: DataFrame) -> DataFrame:
@@ -72,37 +76,46 @@ def parse_shapes(lines: DataFrame) -> DataFrame:
 
     Trailing empty fields are removed first (``50,50,`` is a point).  Columns: ``kind``
     (``point`` or ``rect``), ``rect_id`` (NULL for points), ``x``, ``y``, ``width`` and
-    ``height`` (NULL for points).  Non-finite and negative values are kept as read.
+    ``height`` (NULL for points).  Non-finite and negative values are kept as read; a
+    non-number in a kept token fails the read.
     """
     toks = _tokens(lines, []).withColumn("_f", F.split(F.regexp_replace("token", ",+$", ""), ",", -1))
     n = F.size("_f")
+    is_pt = n == 2
 
     def f(i: int) -> Column:
         return F.get(F.col("_f"), i)
 
-    kept = toks.where((n == 2) | (n == 5))
-    is_pt = F.size("_f") == 2
-    return kept.select(
+    kept = toks.where(is_pt | (n == 5))
+    nums = [f(0), f(1)]
+    rect_nums = [f(1), f(2), f(3), f(4)]
+    ok = F.when(is_pt, _is_number(nums[0]) & _is_number(nums[1])).otherwise(
+        _is_number(rect_nums[0]) & _is_number(rect_nums[1]) & _is_number(rect_nums[2]) & _is_number(rect_nums[3])
+    )
+    checked = _fail_unless(kept, ok, F.concat(F.lit("not a number in shape token: "), F.col("token")))
+    return checked.select(
         F.when(is_pt, F.lit("point")).otherwise(F.lit("rect")).alias("kind"),
-        F.when(is_pt, F.lit(None).cast("string")).otherwise(f(0)).alias("rect_id"),
-        _number(F.when(is_pt, f(0)).otherwise(f(1)), "x").alias("x"),
-        _number(F.when(is_pt, f(1)).otherwise(f(2)), "y").alias("y"),
-        F.when(is_pt, F.lit(None).cast("double")).otherwise(_number(f(3), "width")).alias("width"),
-        F.when(is_pt, F.lit(None).cast("double")).otherwise(_number(f(4), "height")).alias("height"),
+        F.when(~is_pt, f(0)).alias("rect_id"),
+        F.when(is_pt, f(0)).otherwise(f(1)).try_cast("double").alias("x"),
+        F.when(is_pt, f(1)).otherwise(f(2)).try_cast("double").alias("y"),
+        F.when(~is_pt, f(3)).try_cast("double").alias("width"),
+        F.when(~is_pt, f(4)).try_cast("double").alias("height"),
     )
 
 
 def parse_centroids(lines: DataFrame) -> DataFrame:
     """Centroids from ``x,y[,...]`` lines: ``cluster_id`` = 0-based line order, ``cx``, ``cy``.
 
-    Further fields (an earlier iteration's moved flag) are ignored.  ``lines`` holds one
-    file, already numbered; the file is small (one line per centroid).
+    Further fields (an earlier iteration's moved flag) are ignored; a line with fewer
+    than two numeric fields fails the load.  ``lines`` holds one numbered file.
     """
     f = F.split(F.trim(F.col("text")), ",", -1)
-    return lines.select(
+    ok = _is_number(F.get(f, 0)) & _is_number(F.get(f, 1))
+    checked = _fail_unless(lines, ok, F.concat(F.lit("malformed centroid line: "), F.col("text")))
+    return checked.select(
         (F.col("line_no") - 1).cast("int").alias("cluster_id"),
-        _number(F.get(f, 0), "centroid x").alias("cx"),
-        _number(F.get(f, 1), "centroid y").alias("cy"),
+        F.get(f, 0).try_cast("double").alias("cx"),
+        F.get(f, 1).try_cast("double").alias("cy"),
     )
 
 
