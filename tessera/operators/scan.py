@@ -3,8 +3,8 @@
 A window ordered over a whole file would put the file in one task.  Instead the rows are
 cut into blocks (for example 4,096 lines); each block's total is aggregated, the totals
 are scanned per file (one small row per block), and each row adds its block's offset to
-a running sum taken inside its block only.  Every task sees at most one block, so a
-file of any size is scanned by many tasks.
+a running sum taken inside its block only.  Every task sees whole blocks, never a whole
+file, so a file of any size is scanned by many tasks.
 """
 
 from __future__ import annotations
@@ -21,22 +21,29 @@ def blocked_running_sum(
     order: list[str],
     values: dict[str, Column],
     inclusive: bool = False,
+    partitioned: bool = False,
 ) -> DataFrame:
     """Add, for each name in ``values``, the sum of that expression over the earlier rows
     of the same ``group`` in ``order`` (``inclusive`` also counts the row itself).
 
     ``block`` must be a column that never decreases along ``order`` within a group.
-    The result stays hash-partitioned by ``group + [block]``, so a following window or
-    aggregation over the same keys needs no new shuffle.
+    The rows are hash-partitioned by ``group + [block]`` once (skipped when
+    ``partitioned`` says they already are); block totals are taken from the same
+    partitioned rows, so Spark reuses that shuffle instead of recomputing the input.
+    The result keeps the partitioning, so a following scan, window or aggregation over
+    the same keys needs no new shuffle.  Offsets (one row per block) join back by key;
+    adaptive execution broadcasts them when they are small.
     """
     tmp = {f"_v_{k}": v for k, v in values.items()}
     rows = df.withColumns(tmp)
+    if not partitioned:
+        rows = rows.repartition(*group, block)
     totals = rows.groupBy(*group, block).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
     before = Window.partitionBy(*group).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *group, block, *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values]
     )
-    rows = rows.repartition(*group, block).join(offsets, [*group, block])
+    rows = rows.join(offsets, [*group, block])
     upper = 0 if inclusive else -1
     inside = Window.partitionBy(*group, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, upper)
     out = rows.withColumns({

@@ -7,12 +7,14 @@ object may span lines, nest, and hold braces, commas or any Unicode inside strin
 
 How it works, all in Spark SQL expressions:
 
-1. each line is cut into tokens (``tessera.functions.json_text.TOKEN_PATTERN``) and the
-   tokens are exploded with their position;
-2. a blocked prefix sum over (line_no, position) gives each brace its nesting depth,
-   and a second one numbers the objects: an object opens at a ``{`` of depth 0;
-3. tokens inside an object are folded back into one piece per (line, object) inside
-   the same partitioning (no shuffle), then pieces are gathered per object.
+1. each line is cut into tokens (``tessera.functions.json_text.TOKEN_PATTERN``), so a
+   brace inside a string is never structure; the line's brace balance is counted;
+2. a blocked prefix sum over lines gives the nesting depth at each line start; one
+   fold over the line's tokens then finds where objects open and close at depth 0;
+3. a second blocked prefix sum numbers the objects (one opens at a ``{`` of depth 0);
+4. each line gives its pieces: the end of the object open at its start, and the start
+   (or all) of an object opened in it.  Lines holding two or more objects are cut token
+   by token instead.  Pieces are then gathered per object.
 
 No file is read by a single task: blocks of ``block_lines`` lines are scanned apart and
 stitched by their offsets, so the result does not depend on how files are split.
@@ -20,7 +22,7 @@ stitched by their offsets, so the result does not depend on how files are split.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.json_text import brace_delta, tokens
@@ -29,42 +31,122 @@ from tessera.operators.scan import blocked_running_sum
 BLOCK_LINES = 4096
 
 
+def _line_fold(toks: Column, d0: Column) -> Column:
+    """One pass over a line's tokens, starting at depth ``d0``.
+
+    Returns a struct: ``n0`` objects opened at depth 0, ``o1`` character offset of the
+    first such opening brace (-1 if none), ``c0`` offset just past the brace that closes
+    the object open at the line start (-1 if it stays open or none was open), ``c1``
+    offset just past the brace closing the first object opened here (-1 if none).
+    """
+    init = F.struct(d0.alias("d"), F.lit(0).alias("off"), F.lit(0).alias("n0"),
+                    F.lit(-1).alias("o1"), F.lit(-1).alias("c0"), F.lit(-1).alias("c1"))
+
+    def step(acc: Column, t: Column) -> Column:
+        opens = t == "{"
+        closes = t == "}"
+        open0 = opens & (acc["d"] == 0)
+        close0 = closes & (acc["d"] == 1)
+        return F.struct(
+            (acc["d"] + F.when(opens, 1).when(closes, -1).otherwise(0)).alias("d"),
+            (acc["off"] + F.length(t)).alias("off"),
+            (acc["n0"] + F.when(open0, 1).otherwise(0)).alias("n0"),
+            F.when(open0 & (acc["n0"] == 0), acc["off"]).otherwise(acc["o1"]).alias("o1"),
+            F.when(close0 & (acc["n0"] == 0) & (acc["c0"] < 0), acc["off"] + 1).otherwise(acc["c0"]).alias("c0"),
+            F.when(close0 & (acc["n0"] == 1) & (acc["c1"] < 0), acc["off"] + 1).otherwise(acc["c1"]).alias("c1"),
+        )
+
+    return F.aggregate(toks, init, step)
+
+
+def _simple_pieces() -> Column:
+    """Pieces of a line holding at most one new object (pretty-printed or one per line)."""
+    text = F.col("text")
+    f = F.col("_fold")
+    tail = F.when(F.col("_d0") > 0, F.struct(
+        F.col("_rb").alias("obj"),
+        F.when(f["c0"] >= 0, F.substring(text, F.lit(1), f["c0"])).otherwise(F.concat(text, F.lit("\n"))).alias("piece"),
+        (f["c0"] >= 0).alias("closed"),
+        F.lit(None).cast("int").alias("start"),
+    ))
+    head = F.when(f["n0"] == 1, F.struct(
+        (F.col("_rb") + 1).alias("obj"),
+        F.when(f["c1"] >= 0, F.substring(text, f["o1"] + 1, f["c1"] - f["o1"]))
+        .otherwise(F.concat(F.substring(text, f["o1"] + 1, F.lit(1 << 30)), F.lit("\n"))).alias("piece"),
+        (f["c1"] >= 0).alias("closed"),
+        f["o1"].alias("start"),
+    ))
+    return F.filter(F.array(tail, head), lambda p: p.isNotNull())
+
+
+def _token_pieces(multi: DataFrame, extra: list[str]) -> DataFrame:
+    """Pieces of lines holding two or more new objects, cut token by token.
+
+    The window runs per line inside the existing (file, block) partitioning.
+    """
+    toks = multi.select("file", "_blk", "line_no", "_d0", "_rb", *extra,
+                        F.posexplode("_toks").alias("pos", "tok"))
+    w = Window.partitionBy("file", "_blk", "line_no").orderBy("pos")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    toks = toks.withColumns({
+        "_depth": F.col("_d0") + F.coalesce(F.sum(brace_delta(F.col("tok"))).over(before), F.lit(0)),
+        "_off": F.coalesce(F.sum(F.length("tok")).over(before), F.lit(0)).cast("int"),
+    })
+    opener = (F.col("tok") == "{") & (F.col("_depth") == 0)
+    toks = toks.withColumn("_open", opener).withColumn(
+        "obj", F.col("_rb") + F.sum(F.col("_open").cast("long")).over(upto)
+    )
+    members = toks.where((F.col("_depth") > 0) | F.col("_open"))
+    pieces = members.groupBy("file", "_blk", "line_no", "obj", *extra).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "tok"))), lambda t: t["tok"]), "").alias("_p"),
+        F.max((F.col("tok") == "}") & (F.col("_depth") == 1)).alias("closed"),
+        F.min(F.when(F.col("_open"), F.col("_off"))).alias("start"),
+    )
+    return pieces.select(
+        "file", "line_no", "obj", *extra,
+        F.when(F.col("closed"), F.col("_p")).otherwise(F.concat("_p", F.lit("\n"))).alias("piece"),
+        "closed", "start",
+    )
+
+
 def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[str] | None = None) -> DataFrame:
     """Every top-level object, complete or not.
 
     Columns: ``file``, ``value`` (exact text from the opening to the matching closing
     brace, or to the end of the file for a cut-off object), ``line_no`` (line of the
-    opening brace), ``pos`` (token position of that brace within its line),
+    opening brace), ``pos`` (character offset of that brace in its line),
     ``complete`` (the braces balance and the text parses as JSON), plus any ``extra``
     per-file columns of ``lines`` (such as an arrival time).
     """
     extra = list(extra or [])
-    toks = (
-        lines.select("file", "line_no", *extra,
-                     F.posexplode(tokens(F.concat(F.col("text"), F.lit("\n")))).alias("pos", "tok"))
-        .withColumn("_blk", (F.col("line_no") / F.lit(block_lines)).cast("long"))
-    )
-    order = ["line_no", "pos"]
-    depth = blocked_running_sum(toks, group=["file"], block="_blk", order=order,
-                                values={"depth": brace_delta(F.col("tok"))})
-    opener = (F.col("tok") == "{") & (F.col("depth") == 0)
-    numbered = blocked_running_sum(depth.withColumn("_open", opener), group=["file"], block="_blk", order=order,
-                                   values={"obj": F.col("_open").cast("long")}, inclusive=True)
-    members = numbered.where((F.col("depth") > 0) | F.col("_open"))
-    closing = (F.col("tok") == "}") & (F.col("depth") == 1)
-    pieces = members.groupBy("file", "_blk", "line_no", "obj", *extra).agg(
-        F.min("pos").alias("pos"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "tok"))), lambda t: t["tok"]), "").alias("piece"),
-        F.max(closing).alias("_closed"),
-    )
+    base = lines.select("file", "line_no", "text", *extra).withColumns({
+        "_blk": (F.col("line_no") / F.lit(block_lines)).cast("long"),
+        "_toks": tokens(F.col("text")),
+    })
+    delta = F.size(F.filter("_toks", lambda t: t == "{")) - F.size(F.filter("_toks", lambda t: t == "}"))
+    depth = blocked_running_sum(base, group=["file"], block="_blk", order=["line_no"], values={"_d0": delta})
+    folded = depth.withColumn("_fold", _line_fold(F.col("_toks"), F.col("_d0")))
+    numbered = blocked_running_sum(folded, group=["file"], block="_blk", order=["line_no"],
+                                   values={"_rb": F.col("_fold.n0").cast("long")}, partitioned=True)
+    simple = numbered.where(F.col("_fold.n0") <= 1).select(
+        "file", "line_no", *extra, F.explode(_simple_pieces()).alias("_pc")
+    ).select("file", "line_no", *extra, "_pc.*")
+    multi = _token_pieces(numbered.where(F.col("_fold.n0") >= 2), extra)
+    pieces = simple.unionByName(multi)
     objects = pieces.groupBy("file", "obj", *extra).agg(
-        F.min(F.struct("line_no", "pos")).alias("_start"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "piece"))), lambda p: p["piece"]), "").alias("value"),
-        F.max("_closed").alias("_closed"),
+        F.min(F.when(F.col("start").isNotNull(), F.struct("line_no", "start"))).alias("_start"),
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "piece"))), lambda p: p["piece"]), "")
+        .alias("value"),
+        F.max("closed").alias("_closed"),
     )
+    # A cut-off object runs to the end of the file; its last line gained a newline too many.
+    objects = objects.withColumn("value", F.when(
+        ~F.col("_closed") & F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")
+    ).otherwise(F.col("value")))
     valid = F.expr("try_parse_json(value)").isNotNull()
-    return objects.select(
-        "file", "value", F.col("_start.line_no").alias("line_no"), F.col("_start.pos").alias("pos"),
+    return objects.where(F.col("_start").isNotNull()).select(
+        "file", "value", F.col("_start.line_no").alias("line_no"), F.col("_start.start").alias("pos"),
         (F.col("_closed") & valid).alias("complete"), *extra,
     )
 
