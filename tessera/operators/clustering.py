@@ -279,8 +279,8 @@ def choose_k(points: DataFrame, ks: list[int] | tuple[int, ...] = (2, 4, 6, 8, 1
 
     For each k the run starts from k-means|| centres; its cost is the sum of squared
     distances under the final centroids.  The chosen k is the elbow: the smallest k
-    after which the next k in the list lowers the cost by less than ``gain`` (10 %).
-    The points are cached once for all runs.
+    after which the next k in the list lowers the cost by less than ``gain`` (10 %) of
+    the cost at the smallest k tried.  The points are cached once for all runs.
     """
     pts = usable(points).select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -292,8 +292,9 @@ def choose_k(points: DataFrame, ks: list[int] | tuple[int, ...] = (2, 4, 6, 8, 1
     finally:
         pts.unpersist()
     chosen = results[-1][0] if results else None
+    first_cost = results[0][2] if results else 0.0
     for (k, _, c), (_, _, c_next) in zip(results, results[1:]):
-        if c <= 0 or (c - c_next) / c < gain:
+        if first_cost <= 0 or (c - c_next) < gain * first_cost:
             chosen = k
             break
     rows = [(k, int(cl), float(c), k == chosen) for k, cl, c in results]
