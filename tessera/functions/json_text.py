@@ -49,6 +49,13 @@ def top_level_text(value: Column) -> Column:
     return F.aggregate(tokens(value), init, step, lambda acc: acc["s"])
 
 
+def _top_level(value: Column) -> Column:
+    """``top_level_text`` with a shortcut: an object whose only ``{`` is its opening
+    brace holds no nested object, so it is its own top-level text."""
+    flat = value.startswith("{") & ~F.substring(value, 2, 1 << 30).contains("{")
+    return F.when(flat, value).otherwise(top_level_text(value))
+
+
 def _key_pattern(name: str) -> str:
     # A top-level key: after '{' or ',' (white space allowed), the quoted name, a colon,
     # then a scalar token: a string literal, a number, true or false.
@@ -67,7 +74,7 @@ def json_field(value: Column, name: str) -> Column:
     ``1e2``; nested objects and arrays come as Spark prints them.
     """
     parsed = F.get_json_object(value, f"$.{name}")
-    raw = F.regexp_extract(top_level_text(value), _key_pattern(name), 1)
+    raw = F.regexp_extract(_top_level(value), _key_pattern(name), 1)
     return (
         F.when(parsed.isNull(), F.lit(None).cast("string"))
         .when((raw != "") & ~raw.startswith('"'), raw)
@@ -77,7 +84,7 @@ def json_field(value: Column, name: str) -> Column:
 
 def json_field_is_string(value: Column, name: str) -> Column:
     """True when the top-level key ``name`` holds a JSON string."""
-    raw = F.regexp_extract(top_level_text(value), _key_pattern(name), 1)
+    raw = F.regexp_extract(_top_level(value), _key_pattern(name), 1)
     return F.get_json_object(value, f"$.{name}").isNotNull() & raw.startswith('"')
 
 

@@ -7,17 +7,20 @@ object may span lines, nest, and hold braces, commas or any Unicode inside strin
 
 How it works, all in Spark SQL expressions:
 
-1. each line is cut into tokens (``tessera.functions.json_text.TOKEN_PATTERN``), so a
-   brace inside a string is never structure; the line's brace balance is counted;
-2. a blocked prefix sum over lines gives the nesting depth at each line start; one
-   fold over the line's tokens then finds where objects open and close at depth 0;
-3. a second blocked prefix sum numbers the objects (one opens at a ``{`` of depth 0);
-4. each line gives its pieces: the end of the object open at its start, and the start
-   (or all) of an object opened in it.  Lines holding two or more objects are cut token
-   by token instead.  Pieces are then gathered per object.
-
-No file is read by a single task: blocks of ``block_lines`` lines are scanned apart and
-stitched by their offsets, so the result does not depend on how files are split.
+1. the lines are hash-partitioned once by (file, block of ``block_lines`` lines); every
+   later step reads that one shuffle, so no task ever holds a whole file;
+2. each line is cut into tokens (``tessera.functions.json_text.TOKEN_PATTERN``), so a
+   brace inside a string is never structure; a long line is cut into chunks of at most
+   ``chunk_tokens`` tokens, each handled like a line of its own;
+3. per chunk, independent of where it starts: its brace balance and the depth (relative
+   to its start) in front of each ``{``.  Per block the same two facts are aggregated,
+   which is enough to know, for any starting depth, how many objects open in the block:
+   the ``{`` whose relative depth equals minus that starting depth;
+4. one small scan over the block rows of each file gives every block its starting depth
+   and the number of objects opened before it;
+5. inside each block a running sum gives each chunk its starting depth and object
+   number, and one fold over its tokens cuts it into pieces of objects;
+6. pieces are gathered per (file, object), after one more shuffle.
 """
 
 from __future__ import annotations
@@ -26,91 +29,155 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.json_text import brace_delta, tokens
-from tessera.operators.scan import blocked_running_sum
 
-BLOCK_LINES = 4096
+BLOCK_LINES = 65536
+CHUNK_TOKENS = 512
 
+_PIECES = "array<struct<k:int,s:int,e:int>>"
 
-def _line_fold(toks: Column, d0: Column) -> Column:
-    """One pass over a line's tokens, starting at depth ``d0``.
 
-    Returns a struct: ``n0`` objects opened at depth 0, ``o1`` character offset of the
-    first such opening brace (-1 if none), ``c0`` offset just past the brace that closes
-    the object open at the line start (-1 if it stays open or none was open), ``c1``
-    offset just past the brace closing the first object opened here (-1 if none).
+def _chunks(toks: Column, text: Column, chunk_tokens: int) -> Column:
+    """A line as chunks of at most ``chunk_tokens`` tokens.
+
+    Each chunk is ``struct(c, t, toks, last)``: its index in the line, its text, its
+    tokens and whether it ends the line.  Short lines are one chunk holding the line;
+    NULL tokens (a line without braces) stay NULL.
     """
-    init = F.struct(d0.alias("d"), F.lit(0).alias("off"), F.lit(0).alias("n0"),
-                    F.lit(-1).alias("o1"), F.lit(-1).alias("c0"), F.lit(-1).alias("c1"))
+    n = F.size(toks)
+    whole = F.array(F.struct(F.lit(0).alias("c"), text.alias("t"), toks.alias("toks"), F.lit(True).alias("last")))
+    last = F.floor((n - 1) / F.lit(chunk_tokens)).cast("int")
+
+    def chunk(j: Column) -> Column:
+        part = F.slice(toks, j * chunk_tokens + 1, F.lit(chunk_tokens))
+        return F.struct(j.alias("c"), F.array_join(part, "").alias("t"), part.alias("toks"), (j == last).alias("last"))
+
+    return F.when(toks.isNull() | (n <= chunk_tokens), whole).otherwise(F.transform(F.sequence(F.lit(0), last), chunk))
+
+
+def _balance(toks: Column) -> Column:
+    count = F.size(F.filter(toks, lambda t: t == "{")) - F.size(F.filter(toks, lambda t: t == "}"))
+    return F.when(toks.isNull(), F.lit(0)).otherwise(count)
+
+
+def _open_depths(toks: Column) -> Column:
+    """Depth relative to the chunk start in front of each ``{`` token."""
+    init = F.struct(F.lit(0).alias("d"), F.array().cast("array<int>").alias("out"))
 
     def step(acc: Column, t: Column) -> Column:
-        opens = t == "{"
-        closes = t == "}"
-        open0 = opens & (acc["d"] == 0)
-        close0 = closes & (acc["d"] == 1)
         return F.struct(
-            (acc["d"] + F.when(opens, 1).when(closes, -1).otherwise(0)).alias("d"),
+            (acc["d"] + brace_delta(t)).alias("d"),
+            F.when(t == "{", F.array_append(acc["out"], acc["d"])).otherwise(acc["out"]).alias("out"),
+        )
+
+    return F.aggregate(toks, init, step, lambda acc: acc["out"])
+
+
+def _pieces(toks: Column, d0: Column) -> Column:
+    """One pass over a chunk's tokens, starting at depth ``d0``.
+
+    Returns ``struct(n, pieces)``: ``n`` objects opened at depth 0 in the chunk, and one
+    piece per object the chunk touches, ``(k, s, e)``: ``k`` 0 for the object already
+    open at the chunk start, else its rank among the objects opened here; ``s`` the
+    character offset where the piece starts and ``e`` just past its closing brace, or -1
+    when the object is still open at the chunk end.
+    """
+    init = F.struct(
+        d0.alias("d"), F.lit(0).alias("off"), F.lit(0).alias("n"),
+        F.when(d0 > 0, F.lit(0)).otherwise(F.lit(-1)).alias("k"), F.lit(0).alias("s"),
+        F.array().cast(_PIECES).alias("out"),
+    )
+
+    def piece(acc: Column, end: Column) -> Column:
+        return F.struct(acc["k"].alias("k"), acc["s"].alias("s"), end.alias("e"))
+
+    def step(acc: Column, t: Column) -> Column:
+        open0 = (t == "{") & (acc["d"] == 0)
+        close0 = (t == "}") & (acc["d"] == 1) & (acc["k"] >= 0)
+        return F.struct(
+            (acc["d"] + brace_delta(t)).alias("d"),
             (acc["off"] + F.length(t)).alias("off"),
-            (acc["n0"] + F.when(open0, 1).otherwise(0)).alias("n0"),
-            F.when(open0 & (acc["n0"] == 0), acc["off"]).otherwise(acc["o1"]).alias("o1"),
-            F.when(close0 & (acc["n0"] == 0) & (acc["c0"] < 0), acc["off"] + 1).otherwise(acc["c0"]).alias("c0"),
-            F.when(close0 & (acc["n0"] == 1) & (acc["c1"] < 0), acc["off"] + 1).otherwise(acc["c1"]).alias("c1"),
+            (acc["n"] + open0.cast("int")).alias("n"),
+            F.when(open0, acc["n"] + 1).when(close0, F.lit(-1)).otherwise(acc["k"]).alias("k"),
+            F.when(open0, acc["off"]).otherwise(acc["s"]).alias("s"),
+            F.when(close0, F.array_append(acc["out"], piece(acc, acc["off"] + 1))).otherwise(acc["out"]).alias("out"),
         )
 
-    return F.aggregate(toks, init, step)
+    def finish(acc: Column) -> Column:
+        out = F.when(acc["k"] >= 0, F.array_append(acc["out"], piece(acc, F.lit(-1)))).otherwise(acc["out"])
+        return F.struct(acc["n"].alias("n"), out.alias("pieces"))
+
+    # A chunk without braces is one open piece of the object around it, if any.
+    plain = F.struct(F.lit(0).alias("n"), F.when(d0 > 0, F.array(F.struct(
+        F.lit(0).alias("k"), F.lit(0).alias("s"), F.lit(-1).alias("e")))).otherwise(F.array().cast(_PIECES)).alias("pieces"))
+    return F.when(toks.isNull(), plain).otherwise(F.aggregate(toks, init, step, finish))
+
 
+def _gather(order: list[str], part: str) -> Column:
+    """Concatenate the ``part`` texts of collected rows in ``order``."""
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*order, part))), lambda p: p[part]), "")
+
+
+def _parallelism(df: DataFrame) -> int:
+    """The session's shuffle partition count.
+
+    The reader's shuffles are pinned to it: their bytes are few but the work per line is
+    heavy (regular expressions and folds), and adaptive execution, which merges
+    partitions by size alone, would otherwise run small inputs in one or two tasks.
+    """
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def _simple_pieces() -> Column:
-    """Pieces of a line holding at most one new object (pretty-printed or one per line)."""
+
+def _chunk_rows(lines: DataFrame, block_lines: int, chunk_tokens: int, extra: list[str]) -> DataFrame:
+    """Lines hash-partitioned by (file, block), then cut into token chunks.
+
+    Columns: ``file``, ``_blk``, ``line_no``, ``_c`` (chunk index), ``_t`` (chunk
+    text), ``_toks`` (NULL for a chunk without braces), ``_eol`` (chunk ends its line),
+    ``_delta`` (brace balance), ``_p`` (balance of the earlier chunks of the block),
+    plus ``extra``.  Tokens are taken after the shuffle, so every block is tokenized in
+    its own task whatever the input's file splits.
+    """
+    key = ["file", "_blk"]
     text = F.col("text")
-    f = F.col("_fold")
-    tail = F.when(F.col("_d0") > 0, F.struct(
-        F.col("_rb").alias("obj"),
-        F.when(f["c0"] >= 0, F.substring(text, F.lit(1), f["c0"])).otherwise(F.concat(text, F.lit("\n"))).alias("piece"),
-        (f["c0"] >= 0).alias("closed"),
-        F.lit(None).cast("int").alias("start"),
-    ))
-    head = F.when(f["n0"] == 1, F.struct(
-        (F.col("_rb") + 1).alias("obj"),
-        F.when(f["c1"] >= 0, F.substring(text, f["o1"] + 1, f["c1"] - f["o1"]))
-        .otherwise(F.concat(F.substring(text, f["o1"] + 1, F.lit(1 << 30)), F.lit("\n"))).alias("piece"),
-        (f["c1"] >= 0).alias("closed"),
-        f["o1"].alias("start"),
-    ))
-    return F.filter(F.array(tail, head), lambda p: p.isNotNull())
-
-
-def _token_pieces(multi: DataFrame, extra: list[str]) -> DataFrame:
-    """Pieces of lines holding two or more new objects, cut token by token.
-
-    The window runs per line inside the existing (file, block) partitioning.
+    rows = lines.select("file", "line_no", "text", *extra).withColumn(
+        "_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")
+    ).repartition(_parallelism(lines), *key)
+    # Lines without braces need no tokens: they only extend the object open around them.
+    rows = rows.withColumn("_toks", F.when(text.contains("{") | text.contains("}"), tokens(text)))
+    rows = rows.select(*key, "line_no", *extra, F.explode(_chunks(F.col("_toks"), text, chunk_tokens)).alias("_ch"))
+    rows = rows.select(
+        *key, "line_no", *extra, F.col("_ch.c").alias("_c"), F.col("_ch.t").alias("_t"),
+        F.col("_ch.toks").alias("_toks"), F.col("_ch.last").alias("_eol"),
+    ).withColumn("_delta", _balance(F.col("_toks")))
+    before = Window.partitionBy(*key).orderBy("line_no", "_c").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_p", F.coalesce(F.sum("_delta").over(before), F.lit(0)))
+
+
+def _block_offsets(chunks: DataFrame) -> DataFrame:
+    """Per (file, block): ``_din``, the depth at the block start, and ``_rin``, the
+    number of top-level objects opened in the file before the block.
+
+    Each block is summed up as rows ``(r, n, bd)``: ``n`` braces ``{`` at depth ``r``
+    relative to the block start, plus one row ``r = NULL`` holding the block's balance
+    ``bd``.  A scan over these small rows, per file in block order, gives the depth at
+    each block start; the ``{`` at relative depth minus that depth open objects.
     """
-    toks = multi.select("file", "_blk", "line_no", "_d0", "_rb", *extra,
-                        F.posexplode("_toks").alias("pos", "tok"))
-    w = Window.partitionBy("file", "_blk", "line_no").orderBy("pos")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    toks = toks.withColumns({
-        "_depth": F.col("_d0") + F.coalesce(F.sum(brace_delta(F.col("tok"))).over(before), F.lit(0)),
-        "_off": F.coalesce(F.sum(F.length("tok")).over(before), F.lit(0)).cast("int"),
-    })
-    opener = (F.col("tok") == "{") & (F.col("_depth") == 0)
-    toks = toks.withColumn("_open", opener).withColumn(
-        "obj", F.col("_rb") + F.sum(F.col("_open").cast("long")).over(upto)
-    )
-    members = toks.where((F.col("_depth") > 0) | F.col("_open"))
-    pieces = members.groupBy("file", "_blk", "line_no", "obj", *extra).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "tok"))), lambda t: t["tok"]), "").alias("_p"),
-        F.max((F.col("tok") == "}") & (F.col("_depth") == 1)).alias("closed"),
-        F.min(F.when(F.col("_open"), F.col("_off"))).alias("start"),
-    )
-    return pieces.select(
-        "file", "line_no", "obj", *extra,
-        F.when(F.col("closed"), F.col("_p")).otherwise(F.concat("_p", F.lit("\n"))).alias("piece"),
-        "closed", "start",
+    key = ["file", "_blk"]
+    facts = chunks.select(*key, F.explode(F.concat(
+        F.array(F.struct(F.lit(None).cast("int").alias("r"), F.col("_delta").alias("bd"))),
+        F.transform(F.coalesce(_open_depths(F.col("_toks")), F.array().cast("array<int>")),
+                    lambda r: F.struct((r + F.col("_p")).alias("r"), F.lit(0).alias("bd"))),
+    )).alias("_f")).groupBy(*key, F.col("_f.r").alias("_r")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_f.bd").alias("_bd"),
     )
+    earlier = Window.partitionBy("file").orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
+    facts = facts.withColumn("_din", F.coalesce(F.sum(F.when(F.col("_r").isNull(), F.col("_bd"))).over(earlier), F.lit(0)))
+    opens = F.when(F.col("_r") == -F.col("_din"), F.col("_n")).otherwise(F.lit(0))
+    facts = facts.withColumn("_rin", F.coalesce(F.sum(opens).over(earlier), F.lit(0)))
+    return facts.where(F.col("_r").isNull()).select(*key, "_din", "_rin")
 
 
-def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[str] | None = None) -> DataFrame:
+def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[str] | None = None,
+                 chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """Every top-level object, complete or not.
 
     Columns: ``file``, ``value`` (exact text from the opening to the matching closing
@@ -120,24 +187,27 @@ def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[s
     per-file columns of ``lines`` (such as an arrival time).
     """
     extra = list(extra or [])
-    base = lines.select("file", "line_no", "text", *extra).withColumns({
-        "_blk": (F.col("line_no") / F.lit(block_lines)).cast("long"),
-        "_toks": tokens(F.col("text")),
-    })
-    delta = F.size(F.filter("_toks", lambda t: t == "{")) - F.size(F.filter("_toks", lambda t: t == "}"))
-    depth = blocked_running_sum(base, group=["file"], block="_blk", order=["line_no"], values={"_d0": delta})
-    folded = depth.withColumn("_fold", _line_fold(F.col("_toks"), F.col("_d0")))
-    numbered = blocked_running_sum(folded, group=["file"], block="_blk", order=["line_no"],
-                                   values={"_rb": F.col("_fold.n0").cast("long")}, partitioned=True)
-    simple = numbered.where(F.col("_fold.n0") <= 1).select(
-        "file", "line_no", *extra, F.explode(_simple_pieces()).alias("_pc")
-    ).select("file", "line_no", *extra, "_pc.*")
-    multi = _token_pieces(numbered.where(F.col("_fold.n0") >= 2), extra)
-    pieces = simple.unionByName(multi)
-    objects = pieces.groupBy("file", "obj", *extra).agg(
+    key = ["file", "_blk"]
+    offsets = _block_offsets(_chunk_rows(lines, block_lines, chunk_tokens, []))
+    rows = _chunk_rows(lines, block_lines, chunk_tokens, extra)
+    in_line = Window.partitionBy(*key, "line_no").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*key).orderBy("line_no", "_c").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_coff", F.coalesce(F.sum(F.length("_t")).over(in_line), F.lit(0)).cast("int"))
+    cut = rows.join(offsets, key).withColumn("_f", _pieces(F.col("_toks"), F.col("_din") + F.col("_p")))
+    cut = cut.withColumn("_rb", F.col("_rin") + F.coalesce(F.sum("_f.n").over(before), F.lit(0)))
+    pc = F.col("_pc")
+    nl = F.when(F.col("_eol"), F.lit("\n")).otherwise(F.lit(""))
+    piece = F.when(pc["e"] >= 0, F.substring("_t", pc["s"] + 1, pc["e"] - pc["s"])).otherwise(
+        F.concat(F.substring("_t", pc["s"] + 1, F.lit(1 << 30)), nl)
+    )
+    pieces = cut.select(*key, "line_no", "_c", *extra, "_t", "_coff", "_eol", "_rb",
+                        F.explode("_f.pieces").alias("_pc")).select(
+        "file", "line_no", "_c", *extra, (F.col("_rb") + pc["k"]).alias("obj"), piece.alias("piece"),
+        (pc["e"] >= 0).alias("closed"), F.when(pc["k"] > 0, F.col("_coff") + pc["s"]).alias("start"),
+    )
+    objects = pieces.repartition(_parallelism(lines), "file", "obj").groupBy("file", "obj", *extra).agg(
         F.min(F.when(F.col("start").isNotNull(), F.struct("line_no", "start"))).alias("_start"),
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "piece"))), lambda p: p["piece"]), "")
-        .alias("value"),
+        _gather(["line_no", "_c"], "piece").alias("value"),
         F.max("closed").alias("_closed"),
     )
     # A cut-off object runs to the end of the file; its last line gained a newline too many.
@@ -152,13 +222,13 @@ def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[s
 
 
 def read_json_records(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[str] | None = None,
-                      keep_position: bool = False) -> DataFrame:
+                      keep_position: bool = False, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
     """One row per complete top-level object: ``file``, ``value`` (plus ``extra`` columns).
 
     Brackets, separating commas, white space and an object the file ends inside give no
     row.  With ``keep_position`` the ``line_no`` and ``pos`` of the opening brace are kept,
     which orders records within a file.
     """
-    objs = json_objects(lines, block_lines, extra).where("complete")
+    objs = json_objects(lines, block_lines, extra, chunk_tokens).where("complete")
     cols = ["file", "value", *(extra or [])] + (["line_no", "pos"] if keep_position else [])
     return objs.select(*cols)

@@ -98,10 +98,10 @@ def _synthetic_files(seed: int = 3):
     return files
 
 
-@pytest.mark.parametrize("block_lines", [4096, 5, 1])
-def test_records_equal_brute_force_for_any_block_size(spark, block_lines):
+@pytest.mark.parametrize("block_lines,chunk_tokens", [(4096, 512), (5, 512), (1, 512), (4096, 3), (2, 1)])
+def test_records_equal_brute_force_for_any_block_size(spark, block_lines, chunk_tokens):
     files = _synthetic_files()
-    got = read_json_records(_lines(spark, files), block_lines=block_lines).collect()
+    got = read_json_records(_lines(spark, files), block_lines=block_lines, chunk_tokens=chunk_tokens).collect()
     assert collections.Counter((r.file, r.value) for r in got) == collections.Counter(json_brute.complete_records(files))
 
 
