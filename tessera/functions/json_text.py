@@ -15,7 +15,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the matcher iterative, even for very long strings.
-TOKEN_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"{}]++|[{}]|"'
+# A string literal, escapes included:
+STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+TOKEN_PATTERN = STRING_PATTERN + r'|[^"{}]++|[{}]|"'
 
 # ISO-8601 UTC instant: date, 'T', time, optional fraction, final 'Z'.
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"

@@ -28,13 +28,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.json_text import brace_delta, tokens
+from tessera.functions.json_text import STRING_PATTERN, brace_delta, tokens
 
 BLOCK_LINES = 65536
 CHUNK_TOKENS = 512
 
 _PIECES = "array<struct<k:int,s:int,e:int>>"
 
+# Line shapes by their structural braces (braces outside string literals).
+NONE, OPEN, CLOSE, PAIR, OTHER = 0, 1, 2, 3, 4
+
+
+def _shape(text: Column) -> Column:
+    """The line's structural braces: none, one ``{``, one ``}``, one ``{`` then one
+    ``}``, or anything else.  Only ``OTHER`` lines need tokens and folds; the others
+    are handled with plain string functions."""
+    def braces(t: Column) -> Column:
+        return F.length(t) - F.length(F.translate(t, "{}", ""))
+
+    n = braces(text)
+    # Every brace is structural when removing the string literals removes none.
+    plain = n == braces(F.regexp_replace(text, STRING_PATTERN, ""))
+    o, c = F.instr(text, "{"), F.instr(text, "}")
+    return (F.when(n == 0, F.lit(NONE))
+            .when(plain & (n == 1) & (o > 0), F.lit(OPEN))
+            .when(plain & (n == 1), F.lit(CLOSE))
+            .when(plain & (n == 2) & (o > 0) & (c > o), F.lit(PAIR))
+            .otherwise(F.lit(OTHER)))
+
 
 def _chunks(toks: Column, text: Column, chunk_tokens: int) -> Column:
     """A line as chunks of at most ``chunk_tokens`` tokens.
@@ -54,13 +75,19 @@ def _chunks(toks: Column, text: Column, chunk_tokens: int) -> Column:
     return F.when(toks.isNull() | (n <= chunk_tokens), whole).otherwise(F.transform(F.sequence(F.lit(0), last), chunk))
 
 
-def _balance(toks: Column) -> Column:
+def _balance(toks: Column, shape: Column) -> Column:
     count = F.size(F.filter(toks, lambda t: t == "{")) - F.size(F.filter(toks, lambda t: t == "}"))
-    return F.when(toks.isNull(), F.lit(0)).otherwise(count)
+    return (F.when(shape == OPEN, F.lit(1)).when(shape == CLOSE, F.lit(-1))
+            .when(shape == OTHER, count).otherwise(F.lit(0)))
 
 
-def _open_depths(toks: Column) -> Column:
+def _open_depths(toks: Column, shape: Column) -> Column:
     """Depth relative to the chunk start in front of each ``{`` token."""
+    return (F.when((shape == OPEN) | (shape == PAIR), F.array(F.lit(0)))
+            .when(shape == OTHER, _folded_open_depths(toks)).otherwise(F.array().cast("array<int>")))
+
+
+def _folded_open_depths(toks: Column) -> Column:
     init = F.struct(F.lit(0).alias("d"), F.array().cast("array<int>").alias("out"))
 
     def step(acc: Column, t: Column) -> Column:
@@ -72,7 +99,27 @@ def _open_depths(toks: Column) -> Column:
     return F.aggregate(toks, init, step, lambda acc: acc["out"])
 
 
-def _pieces(toks: Column, d0: Column) -> Column:
+def _pieces(toks: Column, d0: Column, shape: Column, text: Column) -> Column:
+    """``_folded_pieces`` for any chunk; chunks of the simple shapes need no fold."""
+    def one(n: int, k: int, s: Column, e: Column) -> Column:
+        return F.struct(F.lit(n).alias("n"), F.array(F.struct(
+            F.lit(k).alias("k"), s.alias("s"), e.alias("e"))).alias("pieces"))
+
+    none = F.struct(F.lit(0).alias("n"), F.array().cast(_PIECES).alias("pieces"))
+    o = F.instr(text, "{") - 1
+    past = F.instr(text, "}")
+    zero, open_end = F.lit(0), F.lit(-1)
+    inside = one(0, 0, zero, open_end)
+    return (
+        F.when(shape == NONE, F.when(d0 > 0, inside).otherwise(none))
+        .when(shape == OPEN, F.when(d0 == 0, one(1, 1, o, open_end)).when(d0 > 0, inside).otherwise(none))
+        .when(shape == CLOSE, F.when(d0 == 1, one(0, 0, zero, past)).when(d0 > 1, inside).otherwise(none))
+        .when(shape == PAIR, F.when(d0 == 0, one(1, 1, o, past)).when(d0 > 0, inside).otherwise(none))
+        .otherwise(_folded_pieces(toks, d0))
+    )
+
+
+def _folded_pieces(toks: Column, d0: Column) -> Column:
     """One pass over a chunk's tokens, starting at depth ``d0``.
 
     Returns ``struct(n, pieces)``: ``n`` objects opened at depth 0 in the chunk, and one
@@ -106,10 +153,7 @@ def _pieces(toks: Column, d0: Column) -> Column:
         out = F.when(acc["k"] >= 0, F.array_append(acc["out"], piece(acc, F.lit(-1)))).otherwise(acc["out"])
         return F.struct(acc["n"].alias("n"), out.alias("pieces"))
 
-    # A chunk without braces is one open piece of the object around it, if any.
-    plain = F.struct(F.lit(0).alias("n"), F.when(d0 > 0, F.array(F.struct(
-        F.lit(0).alias("k"), F.lit(0).alias("s"), F.lit(-1).alias("e")))).otherwise(F.array().cast(_PIECES)).alias("pieces"))
-    return F.when(toks.isNull(), plain).otherwise(F.aggregate(toks, init, step, finish))
+    return F.aggregate(toks, init, step, finish)
 
 
 def _gather(order: list[str], part: str) -> Column:
@@ -131,7 +175,8 @@ def _chunk_rows(lines: DataFrame, block_lines: int, chunk_tokens: int, extra: li
     """Lines hash-partitioned by (file, block), then cut into token chunks.
 
     Columns: ``file``, ``_blk``, ``line_no``, ``_c`` (chunk index), ``_t`` (chunk
-    text), ``_toks`` (NULL for a chunk without braces), ``_eol`` (chunk ends its line),
+    text), ``_shape`` (see ``_shape``), ``_toks`` (tokens, only for ``OTHER`` lines),
+    ``_eol`` (chunk ends its line),
     ``_delta`` (brace balance), ``_p`` (balance of the earlier chunks of the block),
     plus ``extra``.  Tokens are taken after the shuffle, so every block is tokenized in
     its own task whatever the input's file splits.
@@ -141,13 +186,15 @@ def _chunk_rows(lines: DataFrame, block_lines: int, chunk_tokens: int, extra: li
     rows = lines.select("file", "line_no", "text", *extra).withColumn(
         "_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")
     ).repartition(_parallelism(lines), *key)
-    # Lines without braces need no tokens: they only extend the object open around them.
-    rows = rows.withColumn("_toks", F.when(text.contains("{") | text.contains("}"), tokens(text)))
-    rows = rows.select(*key, "line_no", *extra, F.explode(_chunks(F.col("_toks"), text, chunk_tokens)).alias("_ch"))
+    # Only lines of no simple shape are tokenized; the others are one chunk each.
+    rows = rows.withColumn("_shape", _shape(text))
+    rows = rows.withColumn("_toks", F.when(F.col("_shape") == OTHER, tokens(text)))
+    rows = rows.select(*key, "line_no", *extra, "_shape",
+                       F.explode(_chunks(F.col("_toks"), text, chunk_tokens)).alias("_ch"))
     rows = rows.select(
         *key, "line_no", *extra, F.col("_ch.c").alias("_c"), F.col("_ch.t").alias("_t"),
-        F.col("_ch.toks").alias("_toks"), F.col("_ch.last").alias("_eol"),
-    ).withColumn("_delta", _balance(F.col("_toks")))
+        F.col("_ch.toks").alias("_toks"), F.col("_ch.last").alias("_eol"), "_shape",
+    ).withColumn("_delta", _balance(F.col("_toks"), F.col("_shape")))
     before = Window.partitionBy(*key).orderBy("line_no", "_c").rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumn("_p", F.coalesce(F.sum("_delta").over(before), F.lit(0)))
 
@@ -164,7 +211,7 @@ def _block_offsets(chunks: DataFrame) -> DataFrame:
     key = ["file", "_blk"]
     facts = chunks.select(*key, F.explode(F.concat(
         F.array(F.struct(F.lit(None).cast("int").alias("r"), F.col("_delta").alias("bd"))),
-        F.transform(F.coalesce(_open_depths(F.col("_toks")), F.array().cast("array<int>")),
+        F.transform(_open_depths(F.col("_toks"), F.col("_shape")),
                     lambda r: F.struct((r + F.col("_p")).alias("r"), F.lit(0).alias("bd"))),
     )).alias("_f")).groupBy(*key, F.col("_f.r").alias("_r")).agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_f.bd").alias("_bd"),
@@ -193,7 +240,9 @@ def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[s
     in_line = Window.partitionBy(*key, "line_no").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*key).orderBy("line_no", "_c").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_coff", F.coalesce(F.sum(F.length("_t")).over(in_line), F.lit(0)).cast("int"))
-    cut = rows.join(offsets, key).withColumn("_f", _pieces(F.col("_toks"), F.col("_din") + F.col("_p")))
+    cut = rows.join(offsets, key).withColumn(
+        "_f", _pieces(F.col("_toks"), F.col("_din") + F.col("_p"), F.col("_shape"), F.col("_t"))
+    )
     cut = cut.withColumn("_rb", F.col("_rin") + F.coalesce(F.sum("_f.n").over(before), F.lit(0)))
     pc = F.col("_pc")
     nl = F.when(F.col("_eol"), F.lit("\n")).otherwise(F.lit(""))

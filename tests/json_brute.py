@@ -4,20 +4,29 @@ import collections
 import json
 
 
+def _string_end(text: str, i: int):
+    """Index of the quote closing the string that opens at ``i``, or None when the
+    line ends first (then the quote is a stray character, not a string)."""
+    j, n = i + 1, len(text)
+    while j < n and text[j] != "\n":
+        if text[j] == "\\":
+            j += 2
+            continue
+        if text[j] == '"':
+            return j
+        j += 1
+    return None
+
+
 def objects(text: str):
     """Top-level objects of a file's text: (text, closed) in order."""
-    out, depth, ins, esc, start = [], 0, False, False, None
-    for i, ch in enumerate(text):
-        if ins:
-            if esc:
-                esc = False
-            elif ch == "\\":
-                esc = True
-            elif ch == '"' or ch == "\n":
-                ins = False
-            continue
+    out, depth, start, i = [], 0, None, 0
+    while i < len(text):
+        ch = text[i]
         if ch == '"':
-            ins = True
+            end = _string_end(text, i)
+            if end is not None:
+                i = end
         elif ch == "{":
             if depth == 0:
                 start = i
@@ -27,6 +36,7 @@ def objects(text: str):
             if depth == 0:
                 out.append((text[start:i + 1], True))
                 start = None
+        i += 1
     if start is not None:
         out.append((text[start:], False))
     return out

@@ -206,3 +206,26 @@ def test_approximate_distinct_and_frequent(spark, sf001):
 
 def test_typed_rows_match_records(spark, sf001):
     assert plans.json_records_typed(spark, sf001).count() == plans.read_json_records(spark, sf001).count()
+
+
+# Lines with one or two braces, where some braces sit inside strings, some are stray
+# closers, and objects open and close on one line; the reader's shortcut for simple
+# lines must agree with the plain character walk.
+BRACE_LINES = {
+    "strings": ['{', '  "a": "{",', '  "b": "}"', '}', '{"c": "}{"}', '{', '"d": "x}"}'],
+    "stray": ['}', '{"e": 1}', '}', '}', '{', '"f": {"g": 2}', '}', '{"h": 3}'],
+    "joined": ['{"i": 1}{', '"j": 2', '}{"k": 3}', ' , {"l": "{}"}', '{', '}'],
+    "nested": ['{', '  "m": {', '    "n": 1', '  },', '  "o": {}', '}', '[{}, {"p": {"q": {}}}]'],
+    "cut": ['{"r": 1}', '{', '"s": "}', '{"t": 2}'],
+}
+
+
+@pytest.mark.parametrize("block_lines,chunk_tokens", [(65536, 512), (2, 512), (1, 2)])
+def test_simple_brace_lines_equal_brute_force(spark, block_lines, chunk_tokens):
+    got = json_objects(_lines(spark, BRACE_LINES), block_lines=block_lines, chunk_tokens=chunk_tokens).collect()
+    want = collections.Counter(
+        (name, text) for name, lines in BRACE_LINES.items() for text, _ in json_brute.objects("\n".join(lines))
+    )
+    assert collections.Counter((r.file, r.value) for r in got) == want
+    assert collections.Counter((r.file, r.value) for r in got if r.complete) == collections.Counter(
+        json_brute.complete_records(BRACE_LINES))
