@@ -235,8 +235,8 @@ def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[s
     """
     extra = list(extra or [])
     key = ["file", "_blk"]
-    offsets = _block_offsets(_chunk_rows(lines, block_lines, chunk_tokens, []))
     rows = _chunk_rows(lines, block_lines, chunk_tokens, extra)
+    offsets = _block_offsets(rows)
     in_line = Window.partitionBy(*key, "line_no").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(*key).orderBy("line_no", "_c").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_coff", F.coalesce(F.sum(F.length("_t")).over(in_line), F.lit(0)).cast("int"))
