@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.tables import saved
 from tessera.llm.words import LOWER, NOT_SPACE, mix, pieces, prefix_sums, stretch_hashes, word_spans
-from tessera.session import scratch_path
 
 #: N-grams that similar sets share among their first ones, at least.
 SHARED = 3
@@ -162,19 +162,12 @@ def _stars(size: int, percent: int):
     return compare
 
 
-def _saved(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it, which also cuts its lineage."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of the edges (``a``, ``b``) is connected with: ``node``, ``component``.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014) until nothing changes.
     """
-    edges = _saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    edges = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -187,7 +180,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("edge"))
-        edges = _saved(small.select("edge.*").where("a != b").distinct(), "edges")
+        edges = saved(small.select("edge.*").where("a != b").distinct(), "edges")
 
 
 def near_copy_classes(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -199,19 +192,19 @@ def near_copy_classes(documents: DataFrame, size: int = 5, percent: int = 80) ->
     blank text is linked with nothing. Rows of equal id count as one document with the links of
     each; a null id is returned as it is, in no class.
     """
-    signatures = _saved(gram_signatures(documents, size, percent), "signatures")
+    signatures = saved(gram_signatures(documents, size, percent), "signatures")
     named = signatures.where("doc_id is not null and n > 0")
     copies = named.groupBy("n", "f1", "f2").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
-    sets = _saved(copies.select("n", "f1", "f2", F.col("first.doc_id").alias("doc_id"), F.when(F.size("first.prefix") > 0, F.col("first.prefix")).alias("prefix")), "sets")
+    sets = saved(copies.select("n", "f1", "f2", F.col("first.doc_id").alias("doc_id"), F.when(F.size("first.prefix") > 0, F.col("first.prefix")).alias("prefix")), "sets")
 
     grams = sets.select("doc_id", F.explode("prefix").alias("gram"))
     shared = grams.withColumn("held", F.count("*").over(Window.partitionBy("gram"))).where("held > 1")
     own = Window.partitionBy("doc_id")
     grouped = shared.select("doc_id", "gram", F.max(F.struct("held", "gram")).over(own)["gram"].alias("group"), F.count("*").over(own).alias("n_shared")).where(f"n_shared >= {SHARED}")
-    grouped = _saved(grouped.select("doc_id", "gram", "group"), "grouped")
+    grouped = saved(grouped.select("doc_id", "gram", "group"), "grouped")
     matrix = grouped.select("gram", "group").distinct()
     visits = grouped.select("doc_id", "gram").join(matrix, "gram").groupBy("group", "doc_id").agg(F.count("*").alias("covered")).where(f"covered >= {SHARED}")
-    visits = _saved(visits.select("group", "doc_id"), "visits")
+    visits = saved(visits.select("group", "doc_id"), "visits")
     sizes = visits.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members")).where("members > 1")
     block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     opened = visits.join(sizes, "group").select("doc_id", "group", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
