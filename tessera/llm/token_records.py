@@ -28,8 +28,8 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +40,9 @@ from tessera.llm.words import pieces
 from tessera.session import scratch_path
 
 #: Text that goes into one file of records.
-FILE_BYTES = 64 << 20
+FILE_BYTES = 32 << 20
 #: Distinct words that a Python worker remembers with their token ids.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 600_000
 
 INDEX = "doc_id bigint, part bigint, file string, offset bigint, length bigint, start_in_part bigint, n_tokens bigint, ids_crc32 bigint"
 
@@ -85,7 +85,7 @@ class _Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[bytes, list[int]] = {}
+        self.known: dict[bytes, bytes] = {}
         # A byte-level tokenizer that begins a new word at each single space gives the same ids
         # for the words as for the whole text.
         import json
@@ -101,19 +101,20 @@ class _Encoder:
             cls.cached = {tokenizer_json: cls(tokenizer_json)}
         return cls.cached[tokenizer_json]
 
-    def _lookup(self, words: list[bytes]) -> list[list[int]]:
+    def _lookup(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > WORDS_KEPT:
             self.known = {}
+        code = "H" if self.dtype.itemsize == 2 else "I"
         if new := [w for w in words if w not in self.known]:
-            for k in range(0, len(new), 50_000):
-                part = new[k : k + 50_000]
+            for k in range(0, len(new), 20_000):
+                part = new[k : k + 20_000]
                 encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                self.known.update(zip(part, [e.ids for e in encoded]))
+                self.known.update((w, array(code, e.ids).tobytes()) for w, e in zip(part, encoded))
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each row's token ids."""
-        for _, _, data, offsets in pieces(texts, 8 << 20):
+        for _, _, data, offsets in pieces(texts, 4 << 20):
             cut = np.zeros(len(data) + 1, bool)
             if self.by_word and len(data) > 2:
                 before = _GRAPHIC[data]
@@ -123,8 +124,8 @@ class _Encoder:
             bounds = np.flatnonzero(cut).astype(np.int32)
             words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
             ids = self._lookup(words.dictionary.to_pylist())
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter(chain.from_iterable(ids), self.dtype, int(sizes.sum()))
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // self.dtype.itemsize
+            flat = np.frombuffer(b"".join(ids), self.dtype)
             which = words.indices.to_numpy()
             own = sizes[which]
             ends = np.cumsum(own)
