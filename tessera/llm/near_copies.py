@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import saved
 from tessera.llm.words import LOWER, NOT_SPACE, mix, pieces, prefix_sums, stretch_hashes, word_spans
 
-#: N-grams that similar sets share among their first ones, at least.
+#: N-grams that similar sets of ``n`` share among their first ones: this number plus one in ``SHARED_PART``.
 SHARED = 3
+SHARED_PART = 20
 #: Frequent n-grams whose frequency the tasks are told. More or fewer change the speed alone.
 FREQUENT = 100_000
 #: Sets that one task compares with each other. A larger group is opened by pairs of blocks.
@@ -90,7 +91,7 @@ def gram_signatures(documents: DataFrame, size: int, percent: int) -> DataFrame:
                     near = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
                     order = np.where(frequent[near] == grams, classes[near], 0).astype(np.uint16)
                 ranked = np.argsort(row.astype(np.uint16) << np.uint16(6) | order, kind="stable")
-                few = n - -(-n * percent // 100) + SHARED
+                few = n - -(-n * percent // 100) + SHARED + n // SHARED_PART
                 few[n * 100 < percent * (n + 1)] = 0  # so small a set is like none but its copies
                 chosen = np.arange(len(grams)) - starts[row] < few[row]
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.minimum(few, n))).astype(np.int32), pa.array(grams[ranked][chosen].astype(np.int64)))
@@ -195,15 +196,17 @@ def near_copy_classes(documents: DataFrame, size: int = 5, percent: int = 80) ->
     signatures = saved(gram_signatures(documents, size, percent), "signatures")
     named = signatures.where("doc_id is not null and n > 0")
     copies = named.groupBy("n", "f1", "f2").agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
+    # A set's partner may be smaller, and then shares as many as that size asks for.
+    needed = (F.lit(SHARED) + F.floor(F.ceil(F.col("n") * percent / 100) / SHARED_PART)).alias("needed")
     sets = saved(copies.select("n", "f1", "f2", F.col("first.doc_id").alias("doc_id"), F.when(F.size("first.prefix") > 0, F.col("first.prefix")).alias("prefix")), "sets")
 
-    grams = sets.select("doc_id", F.explode("prefix").alias("gram"))
+    grams = sets.select("doc_id", needed, F.explode("prefix").alias("gram"))
     shared = grams.withColumn("held", F.count("*").over(Window.partitionBy("gram"))).where("held > 1")
     own = Window.partitionBy("doc_id")
-    grouped = shared.select("doc_id", "gram", F.max(F.struct("held", "gram")).over(own)["gram"].alias("group"), F.count("*").over(own).alias("n_shared")).where(f"n_shared >= {SHARED}")
-    grouped = saved(grouped.select("doc_id", "gram", "group"), "grouped")
+    grouped = shared.select("doc_id", "needed", "gram", F.max(F.struct("held", "gram")).over(own)["gram"].alias("group"), F.count("*").over(own).alias("n_shared")).where("n_shared >= needed")
+    grouped = saved(grouped.select("doc_id", "needed", "gram", "group"), "grouped")
     matrix = grouped.select("gram", "group").distinct()
-    visits = grouped.select("doc_id", "gram").join(matrix, "gram").groupBy("group", "doc_id").agg(F.count("*").alias("covered")).where(f"covered >= {SHARED}")
+    visits = grouped.select("doc_id", "needed", "gram").join(matrix, "gram").groupBy("group", "doc_id", "needed").agg(F.count("*").alias("covered")).where("covered >= needed")
     visits = saved(visits.select("group", "doc_id"), "visits")
     sizes = visits.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("members")).where("members > 1")
     block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
