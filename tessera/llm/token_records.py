@@ -157,7 +157,7 @@ def write_token_records(documents: DataFrame, path: str, tokenizer_json: str, en
                 records = [frame(d, np.concatenate([x, end])) for d, x in zip(part.column("doc_id").to_pylist(), ids)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.binary())], ["record"])
 
-    records = texts.repartitionByRange(size // FILE_BYTES + 1, "doc_id", "text").sortWithinPartitions("doc_id", "text").mapInArrow(frames, "record binary")
+    records = texts.repartitionByRange(size // FILE_BYTES + 1, "doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(frames, "record binary")
     records.select(F.col("record").cast("string")).write.text(f"{path}/records")
     _read_files(spark, path).mapInArrow(_index_rows, INDEX).write.parquet(f"{path}/index")
 
