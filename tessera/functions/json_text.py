@@ -75,7 +75,7 @@ def json_field(value: Column, name: str) -> Column:
     and false come exactly as written, so ``1.0`` stays ``1.0`` and ``1e2`` stays
     ``1e2``; nested objects and arrays come as Spark prints them.
     """
-    parsed = F.get_json_object(value, f"$.{name}")
+    parsed = F.get_json_object(value, f"$['{name}']")
     raw = F.regexp_extract(_top_level(value), _key_pattern(name), 1)
     return (
         F.when(parsed.isNull(), F.lit(None).cast("string"))
@@ -87,7 +87,7 @@ def json_field(value: Column, name: str) -> Column:
 def json_field_is_string(value: Column, name: str) -> Column:
     """True when the top-level key ``name`` holds a JSON string."""
     raw = F.regexp_extract(_top_level(value), _key_pattern(name), 1)
-    return F.get_json_object(value, f"$.{name}").isNotNull() & raw.startswith('"')
+    return F.get_json_object(value, f"$['{name}']").isNotNull() & raw.startswith('"')
 
 
 def lenient_pattern(name: str) -> str:

@@ -50,8 +50,8 @@ class GridSpec:
 
 
 def default_cell_size(boxes: DataFrame) -> float:
-    """Mean of the larger side of the boxes; 1 when that is zero or there are no boxes."""
-    row = boxes.agg(F.avg(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))).alias("m")).first()
+    """Median of the larger side of the boxes, so that a few huge ones don't matter; 1 when that is zero or there are no boxes."""
+    row = boxes.agg(F.percentile_approx(F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")), 0.5).alias("m")).first()
     m = row["m"] if row else None
     if m is None or not math.isfinite(m) or m <= 0:
         return 1.0
@@ -113,12 +113,10 @@ def _salted(pc: DataFrame, bc: DataFrame, keys: list[str], hot_rows: int, broadc
     n_hot = hot.count()
     if n_hot == 0:
         return pc, bc, keys
-    if n_hot > broadcast_rows:
-        # Too many crowded cells to list; adaptive skew-join splitting still applies.
-        return pc, bc, keys
-    hot = F.broadcast(hot)
+    if n_hot <= broadcast_rows:
+        hot = F.broadcast(hot)
     pc = pc.join(hot, keys, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_salts")))
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*pc.columns), F.col("_salts")))
     ).drop("_salts")
     bc = bc.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))

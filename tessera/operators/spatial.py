@@ -177,14 +177,16 @@ def rects_touching_windows(rects: DataFrame, windows: DataFrame) -> DataFrame:
         F.struct(F.lit(int(r["_cls"])).alias("_cls"), F.lit(float(r["mw"])).alias("mw"), F.lit(float(r["mh"])).alias("mh"))
         for r in classes
     ])
+    # Room for rounding: a touching box may seem to lie just outside. The exact test follows.
+    margin = 1e-9 * (1 + F.abs("wxmin") + F.abs("wymin") + F.abs("wymax") + F.col("_c.mw") + F.col("_c.mh"))
     grown = (
         _window_boxes(windows)
         .withColumnsRenamed({"xmin": "wxmin", "xmax": "wxmax", "ymin": "wymin", "ymax": "wymax"})
         .withColumn("_c", F.explode(per_class))
         .select(
             "window_id", F.col("_c._cls").alias("_cls"), "wxmin", "wxmax", "wymin", "wymax",
-            (F.col("wxmin") - F.col("_c.mw")).alias("xmin"), F.col("wxmax").alias("xmax"),
-            (F.col("wymin") - F.col("_c.mh")).alias("ymin"), F.col("wymax").alias("ymax"),
+            (F.col("wxmin") - F.col("_c.mw") - margin).alias("xmin"), F.col("wxmax").alias("xmax"),
+            (F.col("wymin") - F.col("_c.mh")).alias("ymin"), (F.col("wymax") + margin).alias("ymax"),
         )
     )
     corners = rect_rows.withColumnsRenamed({"xmin": "_cx", "ymin": "_cy", "xmax": "_rx2", "ymax": "_ry2"})

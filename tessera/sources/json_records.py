@@ -263,10 +263,9 @@ def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[s
     objects = objects.withColumn("value", F.when(
         ~F.col("_closed") & F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")
     ).otherwise(F.col("value")))
-    valid = F.expr("try_parse_json(value)").isNotNull()
     return objects.where(F.col("_start").isNotNull()).select(
         "file", "value", F.col("_start.line_no").alias("line_no"), F.col("_start.start").alias("pos"),
-        (F.col("_closed") & valid).alias("complete"), *extra,
+        F.col("_closed").alias("complete"), *extra,
     )
 
 
