@@ -45,7 +45,7 @@ def _gram_sets(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.nda
             grams = np.zeros(len(hashes), np.uint64)
             for i in range(size):  # beyond the end of a short row there is nothing to add
                 factor = np.uint64(pow(0xD6E8FEB86659FD93, i + 1, 1 << 64))
-                grams[: len(hashes) - i] += hashes[i:] * factor
+                grams[: max(0, len(hashes) - i)] += hashes[i:] * factor
             row = np.repeat(np.arange(len(words)), words)
             place = np.arange(len(hashes)) - first[row]
             short = np.flatnonzero((words[row] < size) & (place == 0))
