@@ -57,8 +57,8 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def fit_rates(posteriors: DataFrame, weights: dict[str, float]) -> Column:
     """A column with each document's rate, for any table that has ``posteriors``.
 
-    The total is the most tokens at which no domain needs more than it has. Domains without tokens
-    are left out.
+    The domain of the largest weight is taken whole, and the others in proportion to it. A domain with
+    fewer tokens than that is taken whole as well, never repeated.
     """
     def totals(rate: Column) -> list[float]:
         sums = [F.coalesce(F.sum(rate * F.col("n_tokens") * F.get("posteriors", F.lit(k))), F.lit(0.0)) for k in range(len(DOMAINS))]
@@ -66,8 +66,9 @@ def fit_rates(posteriors: DataFrame, weights: dict[str, float]) -> Column:
 
     held = totals(F.lit(1.0))
     share = [weights.get(d, 0.0) for d in DOMAINS]
-    total = min((h / w for h, w in zip(held, share) if w > 0 and h > 0), default=0.0)
-    target, rate = [total * w for w in share], F.lit(1.0)
+    weight, most = max(zip(share, held))
+    total = most / weight if weight > 0 else 0.0
+    target, rate = [min(total * w, h) for w, h in zip(share, held)], F.lit(1.0)
     for _ in range(STEPS):
         missing = [(t - s) / h if h > 0 else 0.0 for t, s, h in zip(target, totals(rate), held)]
         if all(abs(m) * h <= 1e-3 * total for m, h in zip(missing, held)):
