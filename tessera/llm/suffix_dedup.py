@@ -1,7 +1,10 @@
 """Remove stretches of text that already stand earlier in the corpus, byte by byte.
 
-Every suffix of every document is known by a 64-bit hash of its first bytes, as many as a repeat must
-have. Of the suffixes that begin alike, all but the first one by place in the corpus are repeats.
+A string is filed under its anchor: of the shorter strings inside it, the one with the lowest hash.
+Neighbouring strings mostly share an anchor, so they travel together as one stretch of text, and a
+corpus has about one stretch for every 25 bytes. Of equal stretches, all but the first are repeats as a
+whole. What is left are strings that different stretches might share; those need a common anchor, and
+only where two stretches have one are their strings compared singly.
 """
 
 from __future__ import annotations
@@ -21,21 +24,57 @@ from tessera.llm.words import pieces, prefix_sums, stretch_hashes
 MIN_BYTES = 100
 
 
-def _suffixes(size: int):
-    """Each text's suffixes of at least ``size`` bytes, as the 64-bit hash of their first ``size`` bytes."""
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The place of the first lowest value in every window of ``width`` values."""
+    best, span = np.arange(len(values)), 1
+    while span < width:
+        step = min(span, width - span)
+        left, right = best[:-step], best[step:]
+        best = np.where(values[right] < values[left], right, left)
+        span += step
+    return best
+
+
+def _stretches(size: int):
+    """Each text as stretches: runs of ``n`` strings of ``size`` bytes that have the same anchor."""
+    inner = max(1, size // 2)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for base, _, data, offsets in pieces(batch.column("text")):
-                row = np.repeat(np.arange(len(offsets) - 1), np.maximum(np.diff(offsets) - size + 1, 0))
-                if not len(row):
+                if len(data) < size:
+                    continue
+                sums, at = prefix_sums(data), np.arange(len(data) - inner + 1)
+                hashes = stretch_hashes(sums, at, at + inner)
+                anchor = _lowest(hashes, size - inner + 1)
+                row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(anchor)]
+                string = np.flatnonzero(np.arange(len(anchor)) + size <= offsets[row + 1])
+                if not len(string):
                     continue
-                counts = np.maximum(np.diff(offsets) - size + 1, 0)
-                start = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
-                at = start + offsets[row]
-                keys = stretch_hashes(prefix_sums(data), at, at + size)
-                ids = batch.column("doc_id").take(pa.array(row + base))
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), ids, pa.array(start)], ["suffix", "doc_id", "start"])
+                anchor, row = anchor[string], row[string]
+                first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))))
+                n, begin, row = np.diff(np.append(first, len(string))), string[first], row[first]
+                found = hashes[anchor[first]], stretch_hashes(sums, begin, begin + n + size - 1)
+                columns = [*(pa.array(f.view(np.int64)) for f in found), batch.column("doc_id").take(pa.array(row + base)), pa.array(begin - offsets[row]), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "hash", "doc_id", "start", "n"])
+
+    return cut
+
+
+def _strings(size: int):
+    """The single strings of the stretches that a text is listed with."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (text, stretches) in enumerate(zip(batch.column("text"), batch.column("stretches"))):
+                sums = prefix_sums(np.frombuffer(text.as_py().encode(), np.uint8))
+                anchor, start, n = (stretches.values.field(f).to_numpy() for f in ("anchor", "start", "n"))
+                at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+                inside = at + size < len(sums)  # rows of equal id may differ in length
+                at, anchor = at[inside], np.repeat(anchor, n)[inside]
+                hashes = stretch_hashes(sums, at, at + size).view(np.int64)
+                ids = batch.column("doc_id").take(pa.array(np.full(len(at), row)))
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(hashes), ids, pa.array(at), pa.array(np.ones(len(at), np.int64))], ["anchor", "hash", "doc_id", "start", "n"])
 
     return cut
 
@@ -46,12 +85,13 @@ def _remove(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
-                data = np.frombuffer((text or "").encode(), np.uint8)
+            for text, stretches in zip(batch.column("text"), batch.column("stretches")):
+                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 marks = np.zeros(len(data) + 1, np.int64)
-                if starts:
-                    np.add.at(marks, np.array(starts), 1)
-                    np.add.at(marks, np.array(starts) + size, -1)
+                if stretches.is_valid:
+                    start, n = (stretches.values.field(f).to_numpy() for f in ("start", "n"))
+                    np.add.at(marks, np.minimum(start, len(data)), 1)
+                    np.add.at(marks, np.minimum(start + n + size - 1, len(data)), -1)
                 gone = np.cumsum(marks)[:-1] > 0
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
                 kept = data[~gone].tobytes()
@@ -63,21 +103,42 @@ def _remove(size: int):
     return cut
 
 
+def _first_places(stretches: DataFrame) -> DataFrame:
+    """Every different stretch once: its first place, ``doc_id`` and ``start``, and how often it stands in the corpus."""
+    return stretches.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.min("n").alias("n"), F.count("*").alias("places"))
+
+
+def _later_places(stretches: DataFrame, first: DataFrame) -> DataFrame:
+    repeated = first.where("places > 1").select("anchor", "hash", "first")
+    return stretches.join(repeated, ["anchor", "hash"]).where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "n")
+
+
+def _by_document(stretches: DataFrame, *columns: str) -> DataFrame:
+    return stretches.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list(F.struct(*columns)).alias("stretches"))
+
+
 def remove_repeated_bytes(documents: DataFrame, size: int = MIN_BYTES) -> DataFrame:
     """Each document without the bytes covered by a ``size``-byte string that also starts earlier.
 
     Earlier means in a document of smaller ``doc_id``, or before in the same one; strings are judged on
     the texts as given. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches),
     ``kept_sha256`` and ``kept``, the rest as bytes, since a cut may split a character. A null text
-    counts as empty. Rows without an id stay whole, and of rows of equal id each loses what any does.
+    counts as empty. Rows without an id stay whole. Ids should be unique: rows of equal id are taken for
+    one document, and each loses what any of them does, as far as its text reaches.
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    suffixes = texts.where("doc_id is not null").mapInArrow(_suffixes(size), f"suffix bigint, doc_id {kind}, start bigint")
-    first = suffixes.groupBy("suffix").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = suffixes.join(first, "suffix").where(F.struct("doc_id", "start") != F.col("first"))
-    starts = saved(repeats.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("start").alias("starts")), "repeats")
-    joined = texts.join(starts, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "starts")
+    columns = f"anchor bigint, hash bigint, doc_id {kind}, start bigint, n bigint"
+    same_id = F.col("doc_id") == F.col("_id")
+
+    stretches = texts.where("doc_id is not null").mapInArrow(_stretches(size), columns)
+    first = saved(_first_places(stretches), "stretches")
+    shared = first.groupBy("anchor").count().where("count > 1")
+    unclear = first.join(shared, "anchor", "left_semi").select("first.*", "anchor", "n")
+    strings = saved(texts.join(_by_document(unclear, "anchor", "start", "n"), same_id).select("doc_id", "text", "stretches").mapInArrow(_strings(size), columns), "strings")
+
+    repeats = _later_places(stretches, first).union(_later_places(strings, _first_places(strings)))
+    joined = texts.join(_by_document(repeats, "start", "n"), same_id, "left").select("doc_id", "text", "stretches")
     return joined.mapInArrow(_remove(size), f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 

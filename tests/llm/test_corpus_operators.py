@@ -59,6 +59,31 @@ def test_repeated_bytes_match_a_scan(documents):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in remove_repeated_bytes(documents).collect()} == expected
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdefgh"])
+def test_repeated_bytes_in_texts_of_few_letters(spark, letters):
+    rng, size = np.random.default_rng(5), 7
+    texts = {k: "".join(rng.choice(list(letters), rng.integers(0, 90))) for k in range(40)}
+    seen, expected = set(), {}
+    for k, text in texts.items():
+        gone = np.zeros(len(text), bool)
+        for i in range(len(text) - size + 1):
+            gone[i : i + size] |= text[i : i + size] in seen
+            seen.add(text[i : i + size])
+        expected[k] = "".join(c for c, g in zip(text, gone) if not g).encode()
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeated_bytes(frame, size).collect()} == expected
+
+
+def test_repeated_bytes_with_repeated_and_missing_ids(spark):
+    long = "".join(chr(97 + i * i % 23) + str(i) for i in range(120))
+    rows = [(1, long), (1, long), (1, long[:150]), (None, long), (2, "new " + long), (2, "")]
+    got = remove_repeated_bytes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(got) == len(rows) and [r.n_removed for r in got if r.doc_id is None] == [0]
+    assert sorted(bytes(r.kept) for r in got if r.doc_id == 2) == [b"", b"new "]
+    empty = spark.createDataFrame([], "doc_id bigint, text string")
+    assert remove_repeated_bytes(empty).count() == 0
+
+
 def test_benchmark_overlap(spark, documents):
     items = spark.createDataFrame([(1, " ".join(f"w{i} é{i % 7}" for i in range(100, 108))), (2, "Two"), (3, None), (4, "")], "item_id bigint, text string")
     got = {r.doc_id: (r.n_words, r.n_hit, sorted(m.item_id for m in r.matches)) for r in benchmark_overlap(documents, items).collect()}
