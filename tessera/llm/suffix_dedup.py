@@ -2,9 +2,9 @@
 
 A string is filed under its anchor: of the shorter strings inside it, the one with the lowest hash.
 Neighbouring strings mostly share an anchor, so they travel together as one stretch of text, and a
-corpus has about one stretch for every 25 bytes. Of equal stretches, all but the first are repeats as a
-whole. What is left are strings that different stretches might share; those need a common anchor, and
-only where two stretches have one are their strings compared singly.
+corpus has about one stretch for every 20 bytes. Most have an anchor of their own and are done with. Of
+equal stretches, all but the first are repeats as a whole. What is left are strings that different
+stretches might share, as they have a common anchor; only those strings are compared singly.
 """
 
 from __future__ import annotations
@@ -25,14 +25,18 @@ MIN_BYTES = 100
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """The place of the first lowest value in every window of ``width`` values."""
-    best, span = np.arange(len(values)), 1
-    while span < width:
-        step = min(span, width - span)
-        left, right = best[:-step], best[step:]
-        best = np.where(values[right] < values[left], right, left)
-        span += step
-    return best
+    """The place of the lowest value in every window of ``width`` values: the first one of those equal in their upper 40 bits."""
+    places = np.uint64((1 << 24) - 1)
+    step, found = (1 << 20), []
+    for begin in range(0, len(values) - width + 1, step):
+        part = values[begin : begin + step + width - 1]
+        lowest, span = part & ~places | np.arange(len(part), dtype=np.uint64), 1
+        while span < width:
+            shift = min(span, width - span)
+            lowest = np.minimum(lowest[:-shift], lowest[shift:])
+            span += shift
+        found.append((lowest & places).astype(np.int64) + begin)
+    return np.concatenate(found)
 
 
 def _stretches(size: int):
@@ -131,8 +135,10 @@ def remove_repeated_bytes(documents: DataFrame, size: int = MIN_BYTES) -> DataFr
     columns = f"anchor bigint, hash bigint, doc_id {kind}, start bigint, n bigint"
     same_id = F.col("doc_id") == F.col("_id")
 
-    stretches = texts.where("doc_id is not null").mapInArrow(_stretches(size), columns)
-    first = saved(_first_places(stretches), "stretches")
+    found = texts.where("doc_id is not null").mapInArrow(_stretches(size), columns)
+    common = found.groupBy("anchor").count().where("count > 1")
+    stretches = saved(found.join(common, "anchor", "left_semi"), "stretches")
+    first = saved(_first_places(stretches), "first-places")
     shared = first.groupBy("anchor").count().where("count > 1")
     unclear = first.join(shared, "anchor", "left_semi").select("first.*", "anchor", "n")
     strings = saved(texts.join(_by_document(unclear, "anchor", "start", "n"), same_id).select("doc_id", "text", "stretches").mapInArrow(_strings(size), columns), "strings")
