@@ -7,8 +7,20 @@ from pyspark.sql import DataFrame
 from tessera.session import scratch_path
 
 
+#: Makes Spark delete a query's shuffle files when the query ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(frame: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it, which also cuts its lineage."""
-    path = scratch_path(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Write a table to the shared scratch folder and read it, which also cuts its lineage.
+
+    Nothing needs the shuffle files of the write afterwards, so they don't stay on the executors' disks.
+    """
+    spark = frame.sparkSession
+    path, before = scratch_path(spark, name), spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
+    return spark.read.schema(frame.schema).parquet(path)
