@@ -4,7 +4,8 @@ A string is filed under its anchor: of the shorter strings inside it, the one wi
 Neighbouring strings mostly share an anchor, so they travel together as one stretch of text, and a
 corpus has about one stretch for every 20 bytes. Most have an anchor of their own and are done with. Of
 equal stretches, all but the first are repeats as a whole. What is left are strings that different
-stretches might share, as they have a common anchor; only those strings are compared singly.
+stretches might share, as they have a common anchor; those are cut into smaller parts, which are compared
+alike, and at last into single strings.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from tessera.llm.words import pieces, prefix_sums, stretch_hashes
 
 #: Bytes that must stand earlier as they are for a stretch to be removed.
 MIN_BYTES = 100
+#: A stretch: hashes of its anchor and its bytes, where it starts, its number of strings, and the bytes before the anchor.
+_COLUMNS = ["anchor", "hash", "doc_id", "start", "n", "lead"]
 
 
 def _lowest(values: np.ndarray, width: int) -> np.ndarray:
@@ -59,26 +62,35 @@ def _stretches(size: int):
                 first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))))
                 n, begin, row = np.diff(np.append(first, len(string))), string[first], row[first]
                 found = hashes[anchor[first]], stretch_hashes(sums, begin, begin + n + size - 1)
-                columns = [*(pa.array(f.view(np.int64)) for f in found), batch.column("doc_id").take(pa.array(row + base)), pa.array(begin - offsets[row]), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["anchor", "hash", "doc_id", "start", "n"])
+                columns = [*(pa.array(f.view(np.int64)) for f in found), batch.column("doc_id").take(pa.array(row + base)), pa.array(begin - offsets[row]), pa.array(n), pa.array(anchor[first] - begin)]
+                yield pa.RecordBatch.from_arrays(columns, _COLUMNS)
 
     return cut
 
 
-def _strings(size: int):
-    """The single strings of the stretches that a text is listed with."""
+def _parts(size: int, width: int):
+    """The stretches that a text is listed with, in parts of up to ``width`` strings.
+
+    Parts are counted from the anchor, so equal strings fall into like parts. A part's own anchor is
+    what all ``width`` strings have in common.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, (text, stretches) in enumerate(zip(batch.column("text"), batch.column("stretches"))):
                 sums = prefix_sums(np.frombuffer(text.as_py().encode(), np.uint8))
-                anchor, start, n = (stretches.values.field(f).to_numpy() for f in ("anchor", "start", "n"))
+                start, n, lead = (stretches.values.field(f).to_numpy() for f in ("start", "n", "lead"))
                 at = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
                 inside = at + size < len(sums)  # rows of equal id may differ in length
-                at, anchor = at[inside], np.repeat(anchor, n)[inside]
-                hashes = stretch_hashes(sums, at, at + size).view(np.int64)
-                ids = batch.column("doc_id").take(pa.array(np.full(len(at), row)))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(hashes), ids, pa.array(at), pa.array(np.ones(len(at), np.int64))], ["anchor", "hash", "doc_id", "start", "n"])
+                at, anchor = at[inside], np.repeat(start + lead, n)[inside]
+                if not len(at):
+                    continue
+                part = (anchor - at) // width
+                first = np.flatnonzero(np.concatenate(([True], (part[1:] != part[:-1]) | (anchor[1:] != anchor[:-1]))))
+                begin, n, common = at[first], np.diff(np.append(first, len(at))), (anchor - part * width)[first]
+                found = stretch_hashes(sums, common, common + size - width + 1), stretch_hashes(sums, begin, begin + n + size - 1)
+                ids = batch.column("doc_id").take(pa.array(np.full(len(first), row)))
+                yield pa.RecordBatch.from_arrays([*(pa.array(f.view(np.int64)) for f in found), ids, pa.array(begin), pa.array(n), pa.array(common - begin)], _COLUMNS)
 
     return cut
 
@@ -109,7 +121,7 @@ def _remove(size: int):
 
 def _first_places(stretches: DataFrame) -> DataFrame:
     """Every different stretch once: its first place, ``doc_id`` and ``start``, and how often it stands in the corpus."""
-    return stretches.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.min("n").alias("n"), F.count("*").alias("places"))
+    return stretches.groupBy("anchor", "hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.min("n").alias("n"), F.min("lead").alias("lead"), F.count("*").alias("places"))
 
 
 def _later_places(stretches: DataFrame, first: DataFrame) -> DataFrame:
@@ -132,19 +144,23 @@ def remove_repeated_bytes(documents: DataFrame, size: int = MIN_BYTES) -> DataFr
     """
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    columns = f"anchor bigint, hash bigint, doc_id {kind}, start bigint, n bigint"
+    columns = f"anchor bigint, hash bigint, doc_id {kind}, start bigint, n bigint, lead bigint"
     same_id = F.col("doc_id") == F.col("_id")
 
     found = texts.where("doc_id is not null").mapInArrow(_stretches(size), columns)
     common = found.groupBy("anchor").count().where("count > 1")
-    stretches = saved(found.join(common, "anchor", "left_semi"), "stretches")
-    first = saved(_first_places(stretches), "first-places")
-    shared = first.groupBy("anchor").count().where("count > 1")
-    unclear = first.join(shared, "anchor", "left_semi").select("first.*", "anchor", "n")
-    strings = saved(texts.join(_by_document(unclear, "anchor", "start", "n"), same_id).select("doc_id", "text", "stretches").mapInArrow(_strings(size), columns), "strings")
-
-    repeats = _later_places(stretches, first).union(_later_places(strings, _first_places(strings)))
-    joined = texts.join(_by_document(repeats, "start", "n"), same_id, "left").select("doc_id", "text", "stretches")
+    stretches = saved(found.join(common, "anchor", "left_semi").select(_COLUMNS), "stretches")
+    repeats = []
+    for width in (max(1, size // 12), 1):
+        first = saved(_first_places(stretches), "first-places")
+        repeats.append(saved(_later_places(stretches, first), "repeats"))
+        shared = first.groupBy("anchor").count().where("count > 1")
+        unclear = _by_document(first.join(shared, "anchor", "left_semi").select("first.*", "n", "lead"), "start", "n", "lead")
+        stretches = saved(texts.join(unclear, same_id).select("doc_id", "text", "stretches").mapInArrow(_parts(size, width), columns), "parts")
+    repeats.append(saved(_later_places(stretches, _first_places(stretches)), "repeats"))
+
+    lost = _by_document(repeats[0].union(repeats[1]).union(repeats[2]), "start", "n")
+    joined = texts.join(lost, same_id, "left").select("doc_id", "text", "stretches")
     return joined.mapInArrow(_remove(size), f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept binary")
 
 

@@ -59,10 +59,10 @@ def test_repeated_bytes_match_a_scan(documents):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in remove_repeated_bytes(documents).collect()} == expected
 
 
-@pytest.mark.parametrize("letters", ["a", "ab", "abcdefgh"])
-def test_repeated_bytes_in_texts_of_few_letters(spark, letters):
-    rng, size = np.random.default_rng(5), 7
-    texts = {k: "".join(rng.choice(list(letters), rng.integers(0, 90))) for k in range(40)}
+@pytest.mark.parametrize("size,phrases", [(7, ["a", "b"]), (7, list("abcdefgh")), (40, ["a"]), (40, ["one phrase, ", "another one; ", "x", "yz", "a longer phrase than the others. "])])
+def test_repeated_bytes_in_texts_of_few_phrases(spark, size, phrases):
+    rng = np.random.default_rng(5)
+    texts = {k: "".join(rng.choice(phrases, rng.integers(0, 90))) for k in range(40)}
     seen, expected = set(), {}
     for k, text in texts.items():
         gone = np.zeros(len(text), bool)
