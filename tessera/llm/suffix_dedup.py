@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import saved
-from tessera.llm.words import pieces, prefix_sums, stretch_hashes
+from tessera.llm.words import mix, pieces, power_table, prefix_sums, stretch_hashes
 
 #: Bytes that must stand earlier as they are for a stretch to be removed.
 MIN_BYTES = 100
+#: Text that is hashed at a time, so that the arrays fit the processor's cache.
+_CACHED_BYTES = 1 << 16
 #: A stretch: hashes of its anchor and its bytes, where it starts, its number of strings, and the bytes before the anchor.
 _COLUMNS = ["anchor", "hash", "doc_id", "start", "n", "lead"]
 
@@ -42,17 +44,17 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _stretches(size: int):
-    """Each text as stretches: runs of ``n`` strings of ``size`` bytes that have the same anchor."""
+def _stretches(size: int, whole: bool = True):
+    """Each text as stretches: runs of ``n`` strings of ``size`` bytes that have the same anchor; if not ``whole``, their anchors only."""
     inner = max(1, size // 2)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for base, _, data, offsets in pieces(batch.column("text")):
+            for base, _, data, offsets in pieces(batch.column("text"), _CACHED_BYTES):
                 if len(data) < size:
                     continue
-                sums, at = prefix_sums(data), np.arange(len(data) - inner + 1)
-                hashes = stretch_hashes(sums, at, at + inner)
+                sums = prefix_sums(data)
+                hashes = mix((sums[inner:] - sums[:-inner]) * power_table(len(sums), inverse=True)[: len(sums) - inner])
                 anchor = _lowest(hashes, size - inner + 1)
                 row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(anchor)]
                 string = np.flatnonzero(np.arange(len(anchor)) + size <= offsets[row + 1])
@@ -60,9 +62,13 @@ def _stretches(size: int):
                     continue
                 anchor, row = anchor[string], row[string]
                 first = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]))))
+                anchors = pa.array(hashes[anchor[first]].view(np.int64))
+                if not whole:
+                    yield pa.RecordBatch.from_arrays([anchors], ["anchor"])
+                    continue
                 n, begin, row = np.diff(np.append(first, len(string))), string[first], row[first]
-                found = hashes[anchor[first]], stretch_hashes(sums, begin, begin + n + size - 1)
-                columns = [*(pa.array(f.view(np.int64)) for f in found), batch.column("doc_id").take(pa.array(row + base)), pa.array(begin - offsets[row]), pa.array(n), pa.array(anchor[first] - begin)]
+                found = stretch_hashes(sums, begin, begin + n + size - 1)
+                columns = [anchors, pa.array(found.view(np.int64)), batch.column("doc_id").take(pa.array(row + base)), pa.array(begin - offsets[row]), pa.array(n), pa.array(anchor[first] - begin)]
                 yield pa.RecordBatch.from_arrays(columns, _COLUMNS)
 
     return cut
@@ -147,8 +153,9 @@ def remove_repeated_bytes(documents: DataFrame, size: int = MIN_BYTES) -> DataFr
     columns = f"anchor bigint, hash bigint, doc_id {kind}, start bigint, n bigint, lead bigint"
     same_id = F.col("doc_id") == F.col("_id")
 
-    found = texts.where("doc_id is not null").mapInArrow(_stretches(size), columns)
-    common = found.groupBy("anchor").count().where("count > 1")
+    known = texts.where("doc_id is not null")
+    found = known.mapInArrow(_stretches(size), columns)
+    common = known.select("text").mapInArrow(_stretches(size, whole=False), "anchor bigint").groupBy("anchor").count().where("count > 1")
     stretches = saved(found.join(common, "anchor", "left_semi").select(_COLUMNS), "stretches")
     repeats = []
     for width in (max(1, size // 12), 1):
