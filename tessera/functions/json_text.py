@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 # A string literal, escapes included:
 STRING_PATTERN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 TOKEN_PATTERN = STRING_PATTERN + r'|[^"{}]++|[{}]|"'
+# A stretch of one line without structural braces; a string that isn't closed takes the rest of the line:
+OUTSIDE_BRACES_PATTERN = r'(?:[^"{}\n]++|"[^"\\\n]*+(?:\\[^\n][^"\\\n]*+)*+(?:"|\\?(?=\n|\z)))++'
 
 # ISO-8601 UTC instant: date, 'T', time, optional fraction, final 'Z'.
 ISO_UTC_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
@@ -28,10 +30,6 @@ def tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
 
 
-def brace_delta(tok: Column) -> Column:
-    return F.when(tok == "{", F.lit(1)).when(tok == "}", F.lit(-1)).otherwise(F.lit(0))
-
-
 def top_level_text(value: Column) -> Column:
     """The object's text with every nested object removed.
 
@@ -108,10 +106,21 @@ def lenient_field(value: Column, name: str) -> Column:
     return F.when((whole == "") | (tok == "null"), F.lit(None).cast("string")).otherwise(text)
 
 
+def is_json(value: Column) -> Column:
+    """True when an object's text is valid JSON; keys may repeat."""
+    outside_strings = F.regexp_replace(value, STRING_PATTERN, "")
+    return F.get_json_object(value, "$").isNotNull() & ~outside_strings.contains("'")
+
+
 def utc_instant(text: Column) -> Column:
-    """A timestamp when ``text`` is ``YYYY-MM-DDTHH:MM:SS[.fraction]Z`` and a real instant."""
+    """A timestamp when ``text`` is ``YYYY-MM-DDTHH:MM:SS[.fraction]Z`` and a real instant, in any session time zone."""
     ok = text.rlike(ISO_UTC_PATTERN)
-    return F.when(ok, F.try_to_timestamp(F.regexp_replace(text, "Z$", ""), F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]")))
+    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X")))
+
+
+def utc_day(instant: Column) -> Column:
+    """The UTC date of a timestamp, in any session time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int"))
 
 
 def json_timestamp(value: Column, name: str = "ts") -> Column:

@@ -4,23 +4,20 @@ Input is a table of lines, ``file``, ``line_no`` (1-based) and ``text`` (see
 ``tessera.sources.text.read_text_lines`` for files on disk).  A file may hold objects
 wrapped in one array, separated by commas, simply concatenated, or one per line; an
 object may span lines, nest, and hold braces, commas or any Unicode inside strings.
+Only braces decide where an object begins and ends, so text that is not valid JSON is
+split as well.  A closing brace outside any object is ignored.
 
 How it works, all in Spark SQL expressions:
 
-1. the lines are hash-partitioned once by (file, block of ``block_lines`` lines); every
-   later step reads that one shuffle, so no task ever holds a whole file;
-2. each line is cut into tokens (``tessera.functions.json_text.TOKEN_PATTERN``), so a
-   brace inside a string is never structure; a long line is cut into chunks of at most
-   ``chunk_tokens`` tokens, each handled like a line of its own;
-3. per chunk, independent of where it starts: its brace balance and the depth (relative
-   to its start) in front of each ``{``.  Per block the same two facts are aggregated,
-   which is enough to know, for any starting depth, how many objects open in the block:
-   the ``{`` whose relative depth equals minus that starting depth;
-4. one small scan over the block rows of each file gives every block its starting depth
-   and the number of objects opened before it;
-5. inside each block a running sum gives each chunk its starting depth and object
-   number, and one fold over its tokens cuts it into pieces of objects;
-6. pieces are gathered per (file, object), after one more shuffle.
+1. each line is summed up by two numbers: its brace balance, and the lowest balance
+   reached within it.  A block of ``block_lines`` lines is summed up the same way, so
+   only numbers are shuffled, none at all for lines whose braces match;
+2. a scan over one such row per block tells how deep each block starts, and in which
+   earlier block the object open at its start began;
+3. the lines are hash-partitioned by (file, block) and cut behind every brace; running
+   sums give each piece its depth, and pieces are joined to objects within the block;
+4. the parts of an object that crosses blocks are joined after one more shuffle, which
+   moves one row per object and block.
 """
 
 from __future__ import annotations
@@ -28,256 +25,118 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.json_text import STRING_PATTERN, brace_delta, tokens
+from tessera.functions.json_text import OUTSIDE_BRACES_PATTERN
 
-BLOCK_LINES = 65536
-CHUNK_TOKENS = 512
-
-_PIECES = "array<struct<k:int,s:int,e:int>>"
-
-# Line shapes by their structural braces (braces outside string literals).
-NONE, OPEN, CLOSE, PAIR, OTHER = 0, 1, 2, 3, 4
-
-
-def _shape(text: Column) -> Column:
-    """The line's structural braces: none, one ``{``, one ``}``, one ``{`` then one
-    ``}``, or anything else.  Only ``OTHER`` lines need tokens and folds; the others
-    are handled with plain string functions."""
-    def braces(t: Column) -> Column:
-        return F.length(t) - F.length(F.translate(t, "{}", ""))
-
-    n = braces(text)
-    # Every brace is structural when removing the string literals removes none.
-    plain = n == braces(F.regexp_replace(text, STRING_PATTERN, ""))
-    o, c = F.instr(text, "{"), F.instr(text, "}")
-    return (F.when(n == 0, F.lit(NONE))
-            .when(plain & (n == 1) & (o > 0), F.lit(OPEN))
-            .when(plain & (n == 1), F.lit(CLOSE))
-            .when(plain & (n == 2) & (o > 0) & (c > o), F.lit(PAIR))
-            .otherwise(F.lit(OTHER)))
-
-
-def _chunks(toks: Column, text: Column, chunk_tokens: int) -> Column:
-    """A line as chunks of at most ``chunk_tokens`` tokens.
-
-    Each chunk is ``struct(c, t, toks, last)``: its index in the line, its text, its
-    tokens and whether it ends the line.  Short lines are one chunk holding the line;
-    NULL tokens (a line without braces) stay NULL.
-    """
-    n = F.size(toks)
-    whole = F.array(F.struct(F.lit(0).alias("c"), text.alias("t"), toks.alias("toks"), F.lit(True).alias("last")))
-    last = F.floor((n - 1) / F.lit(chunk_tokens)).cast("int")
-
-    def chunk(j: Column) -> Column:
-        part = F.slice(toks, j * chunk_tokens + 1, F.lit(chunk_tokens))
-        return F.struct(j.alias("c"), F.array_join(part, "").alias("t"), part.alias("toks"), (j == last).alias("last"))
-
-    return F.when(toks.isNull() | (n <= chunk_tokens), whole).otherwise(F.transform(F.sequence(F.lit(0), last), chunk))
-
-
-def _balance(toks: Column, shape: Column) -> Column:
-    count = F.size(F.filter(toks, lambda t: t == "{")) - F.size(F.filter(toks, lambda t: t == "}"))
-    return (F.when(shape == OPEN, F.lit(1)).when(shape == CLOSE, F.lit(-1))
-            .when(shape == OTHER, count).otherwise(F.lit(0)))
-
-
-def _open_depths(toks: Column, shape: Column) -> Column:
-    """Depth relative to the chunk start in front of each ``{`` token."""
-    return (F.when((shape == OPEN) | (shape == PAIR), F.array(F.lit(0)))
-            .when(shape == OTHER, _folded_open_depths(toks)).otherwise(F.array().cast("array<int>")))
-
-
-def _folded_open_depths(toks: Column) -> Column:
-    init = F.struct(F.lit(0).alias("d"), F.array().cast("array<int>").alias("out"))
-
-    def step(acc: Column, t: Column) -> Column:
-        return F.struct(
-            (acc["d"] + brace_delta(t)).alias("d"),
-            F.when(t == "{", F.array_append(acc["out"], acc["d"])).otherwise(acc["out"]).alias("out"),
-        )
-
-    return F.aggregate(toks, init, step, lambda acc: acc["out"])
-
-
-def _pieces(toks: Column, d0: Column, shape: Column, text: Column) -> Column:
-    """``_folded_pieces`` for any chunk; chunks of the simple shapes need no fold."""
-    def one(n: int, k: int, s: Column, e: Column) -> Column:
-        return F.struct(F.lit(n).alias("n"), F.array(F.struct(
-            F.lit(k).alias("k"), s.alias("s"), e.alias("e"))).alias("pieces"))
-
-    none = F.struct(F.lit(0).alias("n"), F.array().cast(_PIECES).alias("pieces"))
-    o = F.instr(text, "{") - 1
-    past = F.instr(text, "}")
-    zero, open_end = F.lit(0), F.lit(-1)
-    inside = one(0, 0, zero, open_end)
-    return (
-        F.when(shape == NONE, F.when(d0 > 0, inside).otherwise(none))
-        .when(shape == OPEN, F.when(d0 == 0, one(1, 1, o, open_end)).when(d0 > 0, inside).otherwise(none))
-        .when(shape == CLOSE, F.when(d0 == 1, one(0, 0, zero, past)).when(d0 > 1, inside).otherwise(none))
-        .when(shape == PAIR, F.when(d0 == 0, one(1, 1, o, past)).when(d0 > 0, inside).otherwise(none))
-        .otherwise(_folded_pieces(toks, d0))
-    )
-
-
-def _folded_pieces(toks: Column, d0: Column) -> Column:
-    """One pass over a chunk's tokens, starting at depth ``d0``.
-
-    Returns ``struct(n, pieces)``: ``n`` objects opened at depth 0 in the chunk, and one
-    piece per object the chunk touches, ``(k, s, e)``: ``k`` 0 for the object already
-    open at the chunk start, else its rank among the objects opened here; ``s`` the
-    character offset where the piece starts and ``e`` just past its closing brace, or -1
-    when the object is still open at the chunk end.
-    """
-    init = F.struct(
-        d0.alias("d"), F.lit(0).alias("off"), F.lit(0).alias("n"),
-        F.when(d0 > 0, F.lit(0)).otherwise(F.lit(-1)).alias("k"), F.lit(0).alias("s"),
-        F.array().cast(_PIECES).alias("out"),
-    )
-
-    def piece(acc: Column, end: Column) -> Column:
-        return F.struct(acc["k"].alias("k"), acc["s"].alias("s"), end.alias("e"))
-
-    def step(acc: Column, t: Column) -> Column:
-        open0 = (t == "{") & (acc["d"] == 0)
-        close0 = (t == "}") & (acc["d"] == 1) & (acc["k"] >= 0)
-        return F.struct(
-            (acc["d"] + brace_delta(t)).alias("d"),
-            (acc["off"] + F.length(t)).alias("off"),
-            (acc["n"] + open0.cast("int")).alias("n"),
-            F.when(open0, acc["n"] + 1).when(close0, F.lit(-1)).otherwise(acc["k"]).alias("k"),
-            F.when(open0, acc["off"]).otherwise(acc["s"]).alias("s"),
-            F.when(close0, F.array_append(acc["out"], piece(acc, acc["off"] + 1))).otherwise(acc["out"]).alias("out"),
-        )
-
-    def finish(acc: Column) -> Column:
-        out = F.when(acc["k"] >= 0, F.array_append(acc["out"], piece(acc, F.lit(-1)))).otherwise(acc["out"])
-        return F.struct(acc["n"].alias("n"), out.alias("pieces"))
-
-    return F.aggregate(toks, init, step, finish)
-
-
-def _gather(order: list[str], part: str) -> Column:
-    """Concatenate the ``part`` texts of collected rows in ``order``."""
-    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*order, part))), lambda p: p[part]), "")
+BLOCK_LINES = 8192
 
 
 def _parallelism(df: DataFrame) -> int:
     """The session's shuffle partition count.
 
     The reader's shuffles are pinned to it: their bytes are few but the work per line is
-    heavy (regular expressions and folds), and adaptive execution, which merges
-    partitions by size alone, would otherwise run small inputs in one or two tasks.
+    heavy, and adaptive execution, which merges partitions by size alone, would
+    otherwise run small inputs in one or two tasks.
     """
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _chunk_rows(lines: DataFrame, block_lines: int, chunk_tokens: int, extra: list[str]) -> DataFrame:
-    """Lines hash-partitioned by (file, block), then cut into token chunks.
+def _fold(steps: Column) -> Column:
+    """Balance ``d`` and lowest balance ``low`` (at most 0) of a sequence of such pairs."""
+    return F.aggregate(
+        steps, F.struct(F.lit(0).cast("long").alias("d"), F.lit(0).cast("long").alias("low")),
+        lambda acc, s: F.struct((acc["d"] + s["d"]).alias("d"), F.least(acc["low"], acc["d"] + s["low"]).alias("low")),
+    )
 
-    Columns: ``file``, ``_blk``, ``line_no``, ``_c`` (chunk index), ``_t`` (chunk
-    text), ``_shape`` (see ``_shape``), ``_toks`` (tokens, only for ``OTHER`` lines),
-    ``_eol`` (chunk ends its line),
-    ``_delta`` (brace balance), ``_p`` (balance of the earlier chunks of the block),
-    plus ``extra``.  Tokens are taken after the shuffle, so every block is tokenized in
-    its own task whatever the input's file splits.
-    """
-    key = ["file", "_blk"]
-    text = F.col("text")
-    rows = lines.select("file", "line_no", "text", *extra).withColumn(
-        "_blk", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")
-    ).repartition(_parallelism(lines), *key)
-    # Only lines of no simple shape are tokenized; the others are one chunk each.
-    rows = rows.withColumn("_shape", _shape(text))
-    rows = rows.withColumn("_toks", F.when(F.col("_shape") == OTHER, tokens(text)))
-    rows = rows.select(*key, "line_no", *extra, "_shape",
-                       F.explode(_chunks(F.col("_toks"), text, chunk_tokens)).alias("_ch"))
-    rows = rows.select(
-        *key, "line_no", *extra, F.col("_ch.c").alias("_c"), F.col("_ch.t").alias("_t"),
-        F.col("_ch.toks").alias("_toks"), F.col("_ch.last").alias("_eol"), "_shape",
-    ).withColumn("_delta", _balance(F.col("_toks"), F.col("_shape")))
-    before = Window.partitionBy(*key).orderBy("line_no", "_c").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumn("_p", F.coalesce(F.sum("_delta").over(before), F.lit(0)))
 
+def _line_summary(text: Column) -> Column:
+    """``_fold`` of a line's braces, or NULL when every brace has its partner in the line."""
+    braces = F.regexp_replace(text, OUTSIDE_BRACES_PATTERN, "")
+    for _ in range(3):  # matching pairs change neither number; this spares most lines the fold
+        braces = F.replace(braces, F.lit("{}"), F.lit(""))
+    steps = F.transform(F.split(braces, ""), lambda b: F.struct(
+        F.when(b == "{", 1).when(b == "}", -1).otherwise(0).cast("long").alias("d"),
+        F.when(b == "}", -1).otherwise(0).cast("long").alias("low"),
+    ))
+    return F.when(braces != "", _fold(steps))
+
+
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Per (file, block): ``_depth`` at its start, and ``_home``, the block in which the
+    object open there began."""
+    summary = _line_summary(F.col("text"))
+    blocks = lines.select("file", "_block", "line_no", summary.alias("_s")).groupBy("file", "_block").agg(
+        _fold(F.array_sort(F.collect_list(F.when(
+            F.col("_s").isNotNull(), F.struct("line_no", F.col("_s.d").alias("d"), F.col("_s.low").alias("low"))
+        )))).alias("_s")
+    )
+    earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    sums = blocks.withColumn("_sum", F.coalesce(F.sum("_s.d").over(earlier), F.lit(0)))
+    # Every closing brace without a partner takes the sum to a new low, but leaves the depth at 0.
+    low = F.coalesce(F.min(F.col("_sum") + F.col("_s.low")).over(earlier), F.lit(0))
+    depths = sums.withColumn("_depth", F.col("_sum") - F.least(F.lit(0), low))
+    outside = F.when(F.col("_depth") + F.col("_s.low") <= 0, F.col("_block"))
+    return depths.select("file", "_block", "_depth", F.last(outside, ignorenulls=True).over(earlier).alias("_home"))
 
-def _block_offsets(chunks: DataFrame) -> DataFrame:
-    """Per (file, block): ``_din``, the depth at the block start, and ``_rin``, the
-    number of top-level objects opened in the file before the block.
 
-    Each block is summed up as rows ``(r, n, bd)``: ``n`` braces ``{`` at depth ``r``
-    relative to the block start, plus one row ``r = NULL`` holding the block's balance
-    ``bd``.  A scan over these small rows, per file in block order, gives the depth at
-    each block start; the ``{`` at relative depth minus that depth open objects.
-    """
-    key = ["file", "_blk"]
-    facts = chunks.select(*key, F.explode(F.concat(
-        F.array(F.struct(F.lit(None).cast("int").alias("r"), F.col("_delta").alias("bd"))),
-        F.transform(_open_depths(F.col("_toks"), F.col("_shape")),
-                    lambda r: F.struct((r + F.col("_p")).alias("r"), F.lit(0).alias("bd"))),
-    )).alias("_f")).groupBy(*key, F.col("_f.r").alias("_r")).agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_f.bd").alias("_bd"),
-    )
-    earlier = Window.partitionBy("file").orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
-    facts = facts.withColumn("_din", F.coalesce(F.sum(F.when(F.col("_r").isNull(), F.col("_bd"))).over(earlier), F.lit(0)))
-    opens = F.when(F.col("_r") == -F.col("_din"), F.col("_n")).otherwise(F.lit(0))
-    facts = facts.withColumn("_rin", F.coalesce(F.sum(opens).over(earlier), F.lit(0)))
-    return facts.where(F.col("_r").isNull()).select(*key, "_din", "_rin")
+def _joined(order: list[str], part: str) -> Column:
+    """Concatenate the ``part`` texts of grouped rows in ``order``."""
+    return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*order, part))), lambda p: p[part]), "")
 
 
-def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[str] | None = None,
-                 chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
+def json_objects(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[str] | None = None) -> DataFrame:
     """Every top-level object, complete or not.
 
     Columns: ``file``, ``value`` (exact text from the opening to the matching closing
     brace, or to the end of the file for a cut-off object), ``line_no`` (line of the
-    opening brace), ``pos`` (character offset of that brace in its line),
-    ``complete`` (the braces balance and the text parses as JSON), plus any ``extra``
-    per-file columns of ``lines`` (such as an arrival time).
+    opening brace), ``pos`` (how many braces stand before it in its line), ``complete``
+    (the object is closed), plus any ``extra`` per-file columns of ``lines`` (such as an
+    arrival time).  A string without an end runs to the end of its line.
     """
     extra = list(extra or [])
-    key = ["file", "_blk"]
-    rows = _chunk_rows(lines, block_lines, chunk_tokens, extra)
-    offsets = _block_offsets(rows)
-    in_line = Window.partitionBy(*key, "line_no").orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
-    before = Window.partitionBy(*key).orderBy("line_no", "_c").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_coff", F.coalesce(F.sum(F.length("_t")).over(in_line), F.lit(0)).cast("int"))
-    cut = rows.join(offsets, key).withColumn(
-        "_f", _pieces(F.col("_toks"), F.col("_din") + F.col("_p"), F.col("_shape"), F.col("_t"))
-    )
-    cut = cut.withColumn("_rb", F.col("_rin") + F.coalesce(F.sum("_f.n").over(before), F.lit(0)))
-    pc = F.col("_pc")
-    nl = F.when(F.col("_eol"), F.lit("\n")).otherwise(F.lit(""))
-    piece = F.when(pc["e"] >= 0, F.substring("_t", pc["s"] + 1, pc["e"] - pc["s"])).otherwise(
-        F.concat(F.substring("_t", pc["s"] + 1, F.lit(1 << 30)), nl)
-    )
-    pieces = cut.select(*key, "line_no", "_c", *extra, "_t", "_coff", "_eol", "_rb",
-                        F.explode("_f.pieces").alias("_pc")).select(
-        "file", "line_no", "_c", *extra, (F.col("_rb") + pc["k"]).alias("obj"), piece.alias("piece"),
-        (pc["e"] >= 0).alias("closed"), F.when(pc["k"] > 0, F.col("_coff") + pc["s"]).alias("start"),
+    block = F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("long")
+    rows = lines.select("file", "line_no", F.coalesce("text", F.lit("")).alias("text"), block.alias("_block"), *extra)
+    key = ["file", "_block"]
+    placed = rows.repartition(_parallelism(lines), *key).join(_block_starts(rows), key)
+    cut = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(f"{OUTSIDE_BRACES_PATTERN}[{{}}\n]|[{{}}\n]"), F.lit(0))
+    pieces = placed.select(*key, "line_no", *extra, "_depth", "_home", F.posexplode(cut).alias("pos", "_text"))
+    step = F.when(F.col("_text").endswith("{"), 1).when(F.col("_text").endswith("}"), -1).otherwise(0)
+
+    order = Window.partitionBy(*key).orderBy("line_no", "pos")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = pieces.withColumn("_sum", F.col("_depth") + F.sum(step).over(so_far))
+    pieces = pieces.withColumn("_after", F.col("_sum") - F.least(F.lit(0), F.min("_sum").over(so_far)))
+    opens = (step == 1) & (F.col("_after") == 1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.lag("_after").over(order), F.col("_depth")))
+    pieces = pieces.withColumn("_object", F.sum(opens.cast("int")).over(so_far))
+    parts = pieces.where("_after > 0 or _before > 0").select(
+        *key, *extra, "_home", "_object", "line_no", "pos", F.when(opens, F.lit("{")).otherwise(F.col("_text")).alias("_text"),
+        F.when(opens, F.struct("line_no", "pos")).alias("_start"), (F.col("_after") == 0).alias("_closed"),
+    ).groupBy(*key, *extra, "_home", "_object").agg(
+        _joined(["line_no", "pos"], "_text").alias("_text"), F.min("_start").alias("_start"), F.max("_closed").alias("_closed"),
     )
-    objects = pieces.repartition(_parallelism(lines), "file", "obj").groupBy("file", "obj", *extra).agg(
-        F.min(F.when(F.col("start").isNotNull(), F.struct("line_no", "start"))).alias("_start"),
-        _gather(["line_no", "_c"], "piece").alias("value"),
-        F.max("closed").alias("_closed"),
+    # Only a block's last object can be open at its end, so all parts of one share the number -1.
+    crosses = F.col("_start").isNull() | ~F.col("_closed")
+    parts = parts.select(
+        "file", F.when(F.col("_start").isNull(), F.col("_home")).otherwise(F.col("_block")).alias("_home"),
+        F.when(crosses, F.lit(-1)).otherwise(F.col("_object")).alias("_object"), "_block", *extra, "_text", "_start", "_closed",
     )
-    # A cut-off object runs to the end of the file; its last line gained a newline too many.
-    objects = objects.withColumn("value", F.when(
-        ~F.col("_closed") & F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")
-    ).otherwise(F.col("value")))
-    valid = F.expr("try_parse_json(value)").isNotNull()
-    return objects.where(F.col("_start").isNotNull()).select(
-        "file", "value", F.col("_start.line_no").alias("line_no"), F.col("_start.start").alias("pos"),
-        (F.col("_closed") & valid).alias("complete"), *extra,
+    whole = ["file", "_home", "_object"]
+    objects = parts.repartition(_parallelism(lines), *whole).groupBy(*whole, *extra).agg(
+        F.min("_start").alias("_start"), _joined(["_block"], "_text").alias("_text"), F.max("_closed").alias("complete"),
     )
+    # A cut-off object runs to the end of the file, whose last line has no newline.
+    text = F.when(F.col("complete"), F.col("_text")).otherwise(F.regexp_replace("_text", r"\n\z", ""))
+    return objects.select("file", text.alias("value"), "_start.line_no", "_start.pos", "complete", *extra)
 
 
 def read_json_records(lines: DataFrame, block_lines: int = BLOCK_LINES, extra: list[str] | None = None,
-                      keep_position: bool = False, chunk_tokens: int = CHUNK_TOKENS) -> DataFrame:
+                      keep_position: bool = False) -> DataFrame:
     """One row per complete top-level object: ``file``, ``value`` (plus ``extra`` columns).
 
     Brackets, separating commas, white space and an object the file ends inside give no
     row.  With ``keep_position`` the ``line_no`` and ``pos`` of the opening brace are kept,
     which orders records within a file.
     """
-    objs = json_objects(lines, block_lines, extra, chunk_tokens).where("complete")
+    objs = json_objects(lines, block_lines, extra).where("complete")
     cols = ["file", "value", *(extra or [])] + (["line_no", "pos"] if keep_position else [])
     return objs.select(*cols)

@@ -5,8 +5,8 @@ import json
 
 
 def _string_end(text: str, i: int):
-    """Index of the quote closing the string that opens at ``i``, or None when the
-    line ends first (then the quote is a stray character, not a string)."""
+    """Index of the quote closing the string that opens at ``i``, or of the last
+    character of the line when it ends first."""
     j, n = i + 1, len(text)
     while j < n and text[j] != "\n":
         if text[j] == "\\":
@@ -15,7 +15,8 @@ def _string_end(text: str, i: int):
         if text[j] == '"':
             return j
         j += 1
-    return None
+    line_end = text.find("\n", i)
+    return (n if line_end < 0 else line_end) - 1
 
 
 def objects(text: str):
@@ -24,14 +25,12 @@ def objects(text: str):
     while i < len(text):
         ch = text[i]
         if ch == '"':
-            end = _string_end(text, i)
-            if end is not None:
-                i = end
+            i = _string_end(text, i)
         elif ch == "{":
             if depth == 0:
                 start = i
             depth += 1
-        elif ch == "}":
+        elif ch == "}" and depth > 0:
             depth -= 1
             if depth == 0:
                 out.append((text[start:i + 1], True))
@@ -43,16 +42,7 @@ def objects(text: str):
 
 
 def complete_records(files: dict[str, list[str]]):
-    recs = []
-    for f, lines in files.items():
-        for v, closed in objects("\n".join(lines)):
-            if closed:
-                try:
-                    json.loads(v)
-                except ValueError:
-                    continue
-                recs.append((f, v))
-    return recs
+    return [(f, v) for f, lines in files.items() for v, closed in objects("\n".join(lines)) if closed]
 
 
 def field_text(value: str, name: str = "Flags"):

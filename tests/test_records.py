@@ -98,10 +98,10 @@ def _synthetic_files(seed: int = 3):
     return files
 
 
-@pytest.mark.parametrize("block_lines,chunk_tokens", [(4096, 512), (5, 512), (1, 512), (4096, 3), (2, 1)])
-def test_records_equal_brute_force_for_any_block_size(spark, block_lines, chunk_tokens):
+@pytest.mark.parametrize("block_lines", [4096, 5, 2, 1])
+def test_records_equal_brute_force_for_any_block_size(spark, block_lines):
     files = _synthetic_files()
-    got = read_json_records(_lines(spark, files), block_lines=block_lines, chunk_tokens=chunk_tokens).collect()
+    got = read_json_records(_lines(spark, files), block_lines=block_lines).collect()
     assert collections.Counter((r.file, r.value) for r in got) == collections.Counter(json_brute.complete_records(files))
 
 
@@ -150,6 +150,19 @@ def test_dedup_never_exceeds_plain_counts(spark, sf001):
         assert r.n <= plain[r.value]
 
 
+def test_days_and_instants_do_not_follow_the_session_time_zone(spark):
+    # 02:30 does not exist in New York on this day.
+    vals = ['{"Flags": 1, "ts": "2026-03-08T02:30:00Z"}', '{"Flags": 1, "ts": "2026-03-08T03:30:00.25Z"}']
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        typed = records.typed_records(_recs(spark, vals)).select(F.unix_millis("ts").alias("ms")).collect()
+        assert sorted(r.ms for r in typed) == [1772937000000, 1772940600250]
+        assert [(str(r.day), r.n) for r in records.count_by_day(_recs(spark, vals)).collect()] == [("2026-03-08", 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
 def test_top_values_order(spark):
     counts = spark.createDataFrame([("8", 5), ("72", 5), ("a", 9), ("B", 1)], "value string, n long")
     got = [tuple(r) for r in records.top_values(counts, 3).collect()]
@@ -217,12 +230,13 @@ BRACE_LINES = {
     "joined": ['{"i": 1}{', '"j": 2', '}{"k": 3}', ' , {"l": "{}"}', '{', '}'],
     "nested": ['{', '  "m": {', '    "n": 1', '  },', '  "o": {}', '}', '[{}, {"p": {"q": {}}}]'],
     "cut": ['{"r": 1}', '{', '"s": "}', '{"t": 2}'],
+    "not json": ['# export', '{Flags: 72, ID: 1}', '{"Flags": 5,} }', '{"Flags": 1, "Flags": 2}', '} }', '', '{', '{', '}', '', '} {"u": "\\"}"}'],
 }
 
 
-@pytest.mark.parametrize("block_lines,chunk_tokens", [(65536, 512), (2, 512), (1, 2)])
-def test_simple_brace_lines_equal_brute_force(spark, block_lines, chunk_tokens):
-    got = json_objects(_lines(spark, BRACE_LINES), block_lines=block_lines, chunk_tokens=chunk_tokens).collect()
+@pytest.mark.parametrize("block_lines", [65536, 3, 2, 1])
+def test_simple_brace_lines_equal_brute_force(spark, block_lines):
+    got = json_objects(_lines(spark, BRACE_LINES), block_lines=block_lines).collect()
     want = collections.Counter(
         (name, text) for name, lines in BRACE_LINES.items() for text, _ in json_brute.objects("\n".join(lines))
     )
