@@ -9,7 +9,9 @@ import pytest
 
 from tessera.llm.decontaminate import benchmark_overlap, remove_contaminated
 from tessera.llm.html_text import main_text
+from tessera.llm.licenses import find_licenses
 from tessera.llm.line_chunks import remove_repeated_passages
+from tessera.llm.mixing import document_rates, mix_documents
 from tessera.llm.near_copies import keep_first_copies, near_copy_classes
 from tessera.llm.quality import judge_quality
 from tessera.llm.suffix_dedup import remove_repeated_bytes
@@ -139,3 +141,27 @@ def test_repeated_passages_stay_once(spark):
     got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
     assert got[0] == rows[0][1] and [got[k] for k in (3, 4, 5)] == [None, "", "one line"]
     assert all(len(got[k]) < len(passage) / 2 and f"own start {k}" in got[k] and f"own end {k}" in got[k] for k in (1, 2))
+
+
+def test_licence_notices_and_nothing_else(spark):
+    plain = [(k, f"The {a} went over the {b} in the morning.\nNobody saw why the {b} had {a}s.") for k, (a, b) in enumerate((a, b) for a in ("cat", "dog", "bird", "fox") for b in ("hill", "river", "wall", "road", "lake"))]
+    noted = [(100, "Some text.\nReleased under the MIT License"), (101, "Licensed under the Apache License, Version 2.0\nMore text."), (102, None), (103, "")]
+    got = {(r.doc_id, r.line_no, r.family) for r in find_licenses(spark.createDataFrame(plain + noted, "doc_id bigint, text string")).collect()}
+    assert got == {(100, 1, "mit"), (101, 0, "apache")}
+    assert find_licenses(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_mixing_keeps_clean_text_and_cuts_toxic_text(spark):
+    # Invented documents: a few words stand for each kind of text.
+    kinds = {"clean": "the meeting starts at noon near the old library", "toxic": "vile hateful insult nasty threat scum"}
+    rows = [(k, " ".join([kinds["toxic" if k % 3 == 0 else "clean"], f"word{k}"] * (1 + k % 4)), "x") for k in range(120)]
+    documents = spark.createDataFrame(rows + [(500, None, "x"), (501, "", "x")], "doc_id bigint, text string, rate string")
+    labels = spark.createDataFrame([(k, 1, int(k % 3 == 0)) for k in range(60)] + [(None, 1, 0), (61, None, None)], "doc_id bigint, quality int, toxic int")
+    rates = document_rates(documents, labels)
+    assert rates.count() == documents.count() and rates.where("rate < 0 or rate is null").count() == 0
+    mixed = mix_documents(documents, labels)
+    kept = {r.doc_id for r in mixed.collect()}
+    assert mixed.columns == documents.columns and {k for k in range(120) if k % 3} <= kept
+    assert sum(k in kept for k in range(0, 120, 3)) <= 4
+    assert mix_documents(documents, labels.limit(0)).count() == documents.count()
+    assert mix_documents(documents.limit(0), labels).count() == 0
