@@ -16,6 +16,7 @@ planned afresh from the source and the collected centroids.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -150,9 +151,12 @@ class KMeansRun:
 
 
 def lloyd(points: DataFrame, seeds: list[Centroid], max_iter: int = MAX_ITER, tol: float = TOL,
-          start_iteration: int = 1, with_final_cost: bool = False, cache: bool = True) -> KMeansRun:
+          start_iteration: int = 1, with_final_cost: bool = False, cache: bool = True,
+          on_iteration: Callable[[int, DataFrame], None] | None = None) -> KMeansRun:
     """Run up to ``max_iter`` iterations from ``seeds``; stop after the first with no move.
 
+    ``on_iteration`` gets each iteration's number and history rows before the next one starts.
+
     Each pass computes, in one aggregation, the new means and counts per cluster and the
     cost (sum of squared distances) of the centroids it assigned with.
     """
@@ -187,6 +191,8 @@ def lloyd(points: DataFrame, seeds: list[Centroid], max_iter: int = MAX_ITER, to
                 history.append((it, int(r["cluster_id"]), float(r["cx"]), float(r["cy"]), int(r["n"]), not settled))
                 new.append(Centroid(int(r["cluster_id"]), float(r["cx"]), float(r["cy"])))
             cents = new
+            if on_iteration:
+                on_iteration(it, points.sparkSession.createDataFrame([h for h in history if h[0] == it], HISTORY_SCHEMA))
             it += 1
             if not any_moved:
                 break
@@ -206,10 +212,6 @@ def kmeans(points: DataFrame, seeds: DataFrame | list[Centroid], max_iter: int =
     return run.history_df(points.sparkSession)
 
 
-def final_centroids(run: KMeansRun) -> list[Centroid]:
-    return run.final
-
-
 def labels(points: DataFrame, run: KMeansRun) -> DataFrame:
     """``point_id``, ``cluster_id``, ``distance`` under the run's final centroids."""
     return assign_nearest(points, run.final).select("point_id", "cluster_id", "distance")
