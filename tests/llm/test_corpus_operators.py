@@ -143,6 +143,20 @@ def test_repeated_passages_stay_once(spark):
     assert all(len(got[k]) < len(passage) / 2 and f"own start {k}" in got[k] and f"own end {k}" in got[k] for k in (1, 2))
 
 
+@pytest.mark.parametrize("n_lines,n_words", [(1, 50), (1, 300), (2, 30), (3, 17), (3, 60)])
+def test_repeated_passages_of_few_lines_stay_once(spark, n_lines, n_words):
+    passage = "\n".join(" ".join(f"p{line}w{i}" for i in range(n_words)) for line in range(n_lines))
+    rows = [(k, f"own start {k}\n{passage}\nown end {k}") for k in range(12)] + [(20, passage), (21, f"own start 21\n{passage}")]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {0: rows[0][1], 20: "", 21: "own start 21"} | {k: f"own start {k}\nown end {k}" for k in range(1, 12)}
+
+
+def test_a_line_repeated_at_once_keeps_one_passage(spark):
+    line = " ".join(f"w{i}" for i in range(30))
+    got = remove_repeated_passages(spark.createDataFrame([(1, "\n".join([line] * 3))], "doc_id bigint, text string")).first()
+    assert got.text.count(line) >= 2
+
+
 def test_licence_notices_and_nothing_else(spark):
     plain = [(k, f"The {a} went over the {b} in the morning.\nNobody saw why the {b} had {a}s.") for k, (a, b) in enumerate((a, b) for a in ("cat", "dog", "bird", "fox") for b in ("hill", "river", "wall", "road", "lake"))]
     noted = [(100, "Some text.\nReleased under the MIT License"), (101, "Licensed under the Apache License, Version 2.0\nMore text."), (102, None), (103, "")]
