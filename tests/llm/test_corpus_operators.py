@@ -103,6 +103,14 @@ def test_quality_measures(spark, documents):
     assert [got[k].n_words for k in (4, 5, 6)] == [0, 0, 0] and len(got) == len(TEXTS)
 
 
+def test_quality_score_survives_a_wrong_label(spark):
+    # Invented documents: two vocabularies stand for good and bad text, and one bad text is labelled good.
+    rows = [(k, " ".join(f"{'good' if k % 4 else 'junk'}{(k * 7 + i * i) % 90}" for i in range(40))) for k in range(400)]
+    labels = spark.createDataFrame([(k, int(k % 4 > 0 or k == 0), 0) for k in range(300)], "doc_id bigint, quality int, toxic int")
+    kept = {r.doc_id for r in judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string"), labels).where("kept").collect()}
+    assert kept == {k for k in range(400) if k % 4}
+
+
 def test_token_records_round_trip(spark, documents, tmp_path):
     from tokenizers import Tokenizer
 
