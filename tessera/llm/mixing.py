@@ -23,8 +23,8 @@ WEIGHTS = {"clean": 0.98, "low_quality": 0.015, "toxic": 0.005}
 TRAINING_DOCUMENTS = 4000
 FEATURES = 1 << 15
 STEPS = 30
-#: Rates this close to a whole number count as it, since posteriors are never exactly 0 or 1.
-NEAR_WHOLE = 0.05
+#: Rates this close below 1 count as 1, since posteriors are never exactly 1 and clean text is to stay.
+NEAR_ONE = 0.05
 
 
 def _features(texts: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def document_rates(documents: DataFrame, labels: DataFrame, weights: dict[str, f
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     rated = found.withColumn("rate", fit_rates(found, weights))
     whole = F.floor("rate")
-    chance = (F.col("rate") - whole - NEAR_WHOLE) / (1 - 2 * NEAR_WHOLE)
+    chance = F.when(F.col("rate").between(1 - NEAR_ONE, 1), 1.0 - whole).otherwise(F.col("rate") - whole)
     return rated.withColumn("copies", (whole + (draw < chance).cast("int")).cast("int"))
 
 

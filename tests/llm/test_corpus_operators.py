@@ -187,3 +187,14 @@ def test_mixing_keeps_clean_text_and_cuts_toxic_text(spark):
     assert sum(k in kept for k in range(0, 120, 3)) <= 4
     assert mix_documents(documents, labels.limit(0)).count() == documents.count()
     assert mix_documents(documents.limit(0), labels).count() == 0
+
+
+def test_mixing_meets_small_shares(spark):
+    # Invented documents: a few words stand for each kind of text.
+    kinds = ["the meeting starts at noon near the old library", "vile hateful insult nasty threat scum awful creep"]
+    documents = spark.createDataFrame([(k, kinds[k % 2]) for k in range(8000)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, 1, k % 2) for k in range(400)], "doc_id bigint, quality int, toxic int")
+    weights = {"clean": 0.98, "toxic": 0.02}
+    rates = document_rates(documents, labels, weights)
+    clean, toxic = (rates.where(f"doc_id % 2 = {k}").selectExpr("sum(copies * n_tokens)").first()[0] for k in (0, 1))
+    assert 0.013 < toxic / (clean + toxic) < 0.027
