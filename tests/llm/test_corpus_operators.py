@@ -167,9 +167,9 @@ def test_a_line_repeated_at_once_keeps_one_passage(spark):
 
 def test_licence_notices_and_nothing_else(spark):
     plain = [(k, f"The {a} went over the {b} in the morning.\nNobody saw why the {b} had {a}s.") for k, (a, b) in enumerate((a, b) for a in ("cat", "dog", "bird", "fox") for b in ("hill", "river", "wall", "road", "lake"))]
-    noted = [(100, "Some text.\nReleased under the MIT License"), (101, "Licensed under the Apache License, Version 2.0\nMore text."), (102, None), (103, "")]
+    noted = [(100, "Some text.\nReleased under the MIT License"), (101, "Licensed under the Apache License, Version 2.0\nMore text."), (102, None), (103, ""), (104, "Some text.\nAll rights reserved.")]
     got = {(r.doc_id, r.line_no, r.family) for r in find_licenses(spark.createDataFrame(plain + noted, "doc_id bigint, text string")).collect()}
-    assert got == {(100, 1, "mit"), (101, 0, "apache")}
+    assert got == {(100, 1, "mit"), (101, 0, "apache"), (104, 1, "unknown")}
     assert find_licenses(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
