@@ -107,6 +107,8 @@ class TestSuffixes:
             suffixes, held = suffixes[order], held[order]
             low, high = np.searchsorted(held, keys, "left"), np.searchsorted(held, keys, "right")
             hit = np.flatnonzero(high > low)
+            if not len(hit):
+                continue
             which = np.repeat(hit, (high - low)[hit])
             places = suffixes[_ranges(low[hit], high[hit])]
             n_items = (bounds[1:] - bounds[:-1])[which]
