@@ -86,3 +86,13 @@ def prefix_sums(data: np.ndarray) -> np.ndarray:
 def stretch_hashes(sums: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each stretch of bytes, equal wherever the same bytes stand."""
     return mix((sums[end] - sums[begin]) * power_table(len(sums), inverse=True)[begin] + (end - begin).astype(np.uint64))
+
+
+def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest value in every window of ``width`` neighbouring values."""
+    span = 1
+    while span < width:
+        shift = min(span, width - span)
+        values = np.minimum(values[:-shift], values[shift:])
+        span += shift
+    return values
