@@ -8,14 +8,15 @@
    through it. That confirms which windows recur, and tells the first document of each.
 3. Every document looks up its stretches and drops the words that an earlier document has.
 
-The automata are sharded by anchor, so a document visits only those that may know its passages. A crowded
-anchor, as of a common passage between ever different neighbours, is dealt out by single windows instead.
+The automata are sharded by anchor, so a document visits only those that may know its passages. The stretches
+of a crowded anchor, as of a common passage between ever different neighbours, are cut into single windows.
+Equal ones are then folded before they are dealt out, so an automaton sees each window once.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import groupby
 
 import ahocorasick
@@ -29,13 +30,16 @@ from tessera.llm.words import NOT_SPACE, pieces, prefix_sums, stretch_hashes, wi
 
 #: Consecutive words that must stand in an earlier document to be removed.
 PHRASE_WORDS = 50
-#: Windows that one automaton holds, but for those of a single anchor.
+#: Windows after which an automaton takes in no further anchor.
 AUTOMATON_WINDOWS = 10_000
+#: Windows of one anchor that may share an automaton.
+ANCHOR_WINDOWS = 100_000
 #: Text that is hashed at a time, so that the arrays fit the processor's cache.
 _CACHED_BYTES = 1 << 16
 #: Stands for a missing document id, which counts as the highest.
 _NO_ID = (1 << 63) - 1
 _STRETCHES = "anchor bigint, stretch bigint, doc bigint, body bigint, start bigint, n bigint"
+_FIRST = "anchor bigint, stretch bigint, offset bigint, length bigint, first bigint"
 
 
 def _stretches(size: int):
@@ -68,18 +72,26 @@ def _stretches(size: int):
 
 
 def _texts_of_stretches(size: int):
-    """The words of the stretches that a document was asked for; those of crowded anchors by single windows."""
+    """The words of the stretches that a document was asked for.
+
+    Those of crowded anchors come by distinct windows, each with its places in the stretch and its hash as ``part``.
+    """
 
     def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, text, wanted in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
                 words, rows = text.as_py().encode().split(), []
                 for x in wanted:
-                    step = 1 if x["crowded"] else x["n"]
-                    for k in range(0, x["n"], step):
-                        phrase = b" ".join(words[x["start"] + k : x["start"] + k + step + size - 1])
-                        rows.append((x["anchor"], x["stretch"], k, doc, zlib.crc32(phrase) if x["crowded"] else 0, phrase))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 5 + [pa.binary()])], ["anchor", "stretch", "offset", "doc", "part", "phrase"])
+                    own = words[x["start"] : x["start"] + x["n"] + size - 1]
+                    if not x["crowded"]:
+                        rows.append((x["anchor"], x["stretch"], [0], doc, 0, b" ".join(own)))
+                        continue
+                    windows: dict[bytes, list[int]] = {}
+                    for k in range(x["n"]):
+                        windows.setdefault(b" ".join(own[k : k + size]), []).append(k)
+                    rows += [(x["anchor"], x["stretch"], at, doc, int.from_bytes(blake2b(w, digest_size=8).digest(), "little", signed=True) or 1, w) for w, at in windows.items()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "stretch", "places", "doc", "part", "phrase"])
 
     return hand_over
 
@@ -92,21 +104,21 @@ def _first_documents(size: int):
         texts = [tuple(numbers.setdefault(w, len(numbers)) for w in row[-1].split(b" ")) for row in rows]
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         # A window that comes again takes the place of the one before, so the first document goes last.
-        for k in sorted(range(len(rows)), key=lambda k: -rows[k][3]):
+        for k in sorted(range(len(rows)), key=lambda k: -rows[k][2]):
             for i in range(len(texts[k]) - size + 1):
-                automaton.add_word(texts[k][i : i + size], rows[k][3])
+                automaton.add_word(texts[k][i : i + size], rows[k][2])
         automaton.make_automaton()
         found = []
-        for (anchor, stretch, offset, *_), text in zip(rows, texts):
+        for (anchor, stretch, *_), text in zip(rows, texts):
             for doc, own in groupby(automaton.iter(text), lambda hit: hit[1]):
                 ends = [end for end, _ in own]
-                found.append((anchor, stretch, offset + ends[0] - size + 1, len(ends), doc))
+                found.append((anchor, stretch, ends[0] - size + 1, len(ends), doc))
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["anchor", "stretch", "offset", "length", "first"])
 
     def compile_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, windows = [], 0
         every = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, shard in groupby(every, lambda row: (row[0], row[4])):
+        for _, shard in groupby(every, lambda row: (row[0], row[3])):
             if windows >= AUTOMATON_WINDOWS:
                 yield search(held)
                 held, windows = [], 0
@@ -158,19 +170,27 @@ def remove_repeated_phrases(documents: DataFrame, size: int = PHRASE_WORDS) -> D
     shared = saved(every.join(recurring.select("anchor"), "anchor", "left_semi"), "phrase-stretches-shared")
 
     distinct = shared.groupBy("anchor", "stretch").agg(F.min(F.struct("doc", "body", "start", "n")).alias("at")).select("anchor", "stretch", "at.*")
-    crowded = distinct.groupBy("anchor").agg(F.sum("n").alias("windows")).where(F.col("windows") > AUTOMATON_WINDOWS).select("anchor", F.lit(True).alias("crowded"))
+    crowded = distinct.groupBy("anchor").agg(F.sum("n").alias("windows")).where(F.col("windows") > ANCHOR_WINDOWS).select("anchor", F.lit(True).alias("crowded"))
     wanted = (
         distinct.join(crowded, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
         .groupBy("doc", "body").agg(F.collect_list(F.struct("anchor", "stretch", "start", "n", "crowded")).alias("wanted"))
     )
-    phrases = (
+    phrases = saved(
         texts.select("doc", "body", "text").join(wanted, ["doc", "body"]).dropDuplicates(["doc", "body"]).select("doc", "text", "wanted")
-        .mapInArrow(_texts_of_stretches(size), "anchor bigint, stretch bigint, offset bigint, doc bigint, part bigint, phrase binary")
+        .mapInArrow(_texts_of_stretches(size), "anchor bigint, stretch bigint, places array<bigint>, doc bigint, part bigint, phrase binary"), "phrase-texts",
+    )
+    windows = phrases.where("part <> 0")
+    folded = windows.groupBy("anchor", F.col("part").alias("stretch"), "phrase").agg(F.min("doc").alias("doc")).select("anchor", "stretch", "doc", F.col("stretch").alias("part"), "phrase")
+    first = saved(
+        phrases.where("part = 0").select("anchor", "stretch", "doc", "part", "phrase").union(folded)
+        .repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_first_documents(size), _FIRST), "phrase-first-documents",
     )
-    first = phrases.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(_first_documents(size), "anchor bigint, stretch bigint, offset bigint, length bigint, first bigint")
+    placed = windows.select("anchor", F.col("stretch").alias("whole"), F.col("part").alias("stretch"), "places").join(first, ["anchor", "stretch"]).select("anchor", F.col("whole").alias("stretch"), F.explode("places").alias("offset"), "length", "first")
+    known = first.union(placed).groupBy("anchor", "stretch").agg(F.collect_list(F.struct("offset", "length", "first")).alias("known"))
     repeats = (
-        shared.join(saved(first, "phrase-first-documents"), ["anchor", "stretch"]).where("first < doc")
-        .groupBy("doc", "body").agg(F.collect_list(F.struct((F.col("start") + F.col("offset")).alias("start"), "length")).alias("repeats"))
+        shared.join(known, ["anchor", "stretch"])
+        .select("doc", "body", F.transform(F.filter("known", lambda x: x["first"] < F.col("doc")), lambda x: F.struct((F.col("start") + x["offset"]).alias("start"), x["length"].alias("length"))).alias("own"))
+        .where(F.size("own") > 0).groupBy("doc", "body").agg(F.flatten(F.collect_list("own")).alias("repeats"))
     )
     return texts.join(repeats, ["doc", "body"], "left").select("doc_id", "text", "repeats").mapInArrow(_without(size), "doc_id bigint, n_words bigint, n_removed bigint, text string")
 

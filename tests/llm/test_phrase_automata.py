@@ -31,11 +31,11 @@ def _found(spark, rows, size, **columns):
     return sorted((tuple(r) for r in remove_repeated_phrases(frame.selectExpr("*", "'x' as anchor", "1 as `n.words`"), size).collect()), key=str)
 
 
-@pytest.mark.parametrize("crowd", [10_000, 5])
+@pytest.mark.parametrize("crowd", [100_000, 5])
 @pytest.mark.parametrize("size,letters", [(5, 2), (5, 40), (50, 1000)])
 def test_matches_a_plain_scan(spark, monkeypatch, size, letters, crowd):
     """Made-up texts of few or many words that share passages; with a low limit every anchor is crowded."""
-    monkeypatch.setattr(phrase_automata, "AUTOMATON_WINDOWS", crowd)
+    monkeypatch.setattr(phrase_automata, "ANCHOR_WINDOWS", crowd)
     rng = random.Random(3)
     passages = [[f"é{rng.randrange(letters)}" for _ in range(rng.randrange(size, 4 * size))] for _ in range(4)]
     rows = []
@@ -51,7 +51,8 @@ def test_matches_a_plain_scan(spark, monkeypatch, size, letters, crowd):
 
 
 def test_long_text_and_empty_table(spark):
+    """The last text has the same few windows again and again."""
     long = " ".join(f"w{i % 9973}" for i in range(200_000))
-    found = _found(spark, [(1, long), (2, "before " + long + " after")], 50)
-    assert [r[:3] for r in found] == [(1, 200_000, 200_000 - 200_000), (2, 200_002, 200_000)] and found[1][3] == "before after"
+    found = _found(spark, [(1, long), (2, "before " + long + " after"), (3, "a b " * 60_000), (4, "a b " * 60_000)], 50)
+    assert [r[:3] for r in found] == [(1, 200_000, 0), (2, 200_002, 200_000), (3, 120_000, 0), (4, 120_000, 120_000)] and found[1][3] == "before after"
     assert _found(spark, [], 50) == []
