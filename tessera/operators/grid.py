@@ -58,17 +58,17 @@ def default_cell_size(boxes: DataFrame) -> float:
     return float(m)
 
 
-def _level(cell: float) -> Column:
+def box_level(cell: float) -> Column:
     extent = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     ratio = extent / F.lit(cell * PER_AXIS)
     return F.when(ratio <= 1, F.lit(0)).otherwise(F.ceil(F.log(float(FANOUT), ratio))).cast("int")
 
 
-def _box_cells(boxes: DataFrame, cell: float) -> DataFrame:
+def box_cells(boxes: DataFrame, cell: float) -> DataFrame:
     """One row per (box, covered cell) with columns ``_lvl``, ``_gx``, ``_gy``."""
     size = F.lit(cell) * F.pow(F.lit(float(FANOUT)), F.col("_lvl"))
     return (
-        boxes.withColumn("_lvl", _level(cell))
+        boxes.withColumn("_lvl", box_level(cell))
         .withColumn("_gx", F.explode(F.sequence(F.floor(F.col("xmin") / size), F.floor(F.col("xmax") / size))))
         .withColumn("_gy", F.explode(F.sequence(F.floor(F.col("ymin") / size), F.floor(F.col("ymax") / size))))
     )
@@ -80,7 +80,7 @@ def plan_grid(boxes: DataFrame, cell: float | None = None) -> GridSpec:
         cell = default_cell_size(boxes)
     if not (cell > 0 and math.isfinite(cell)):
         raise ValueError(f"cell size must be a positive number, got {cell}")
-    rows = _box_cells(boxes.select("xmin", "xmax", "ymin", "ymax"), cell).groupBy("_lvl").count().collect()
+    rows = box_cells(boxes.select("xmin", "xmax", "ymin", "ymax"), cell).groupBy("_lvl").count().collect()
     return GridSpec(cell, {int(r["_lvl"]): int(r["count"]) for r in rows})
 
 
@@ -164,7 +164,7 @@ def grid_join(
         if how == "inner":
             return _empty_inner(points, boxes)
         return points
-    box_cells = _box_cells(boxes, spec.cell)
+    listed = box_cells(boxes, spec.cell)
     cond_cols = ["_lvl", "_gx", "_gy"] + extra_keys
     small, big = _split_levels(spec, broadcast_rows)
 
@@ -190,11 +190,11 @@ def grid_join(
         parts = []
         if small:
             pc = _point_cells(points, spec, small, x, y)
-            bc = box_cells.where(F.col("_lvl").isin(small))
+            bc = listed.where(F.col("_lvl").isin(small))
             parts.append(matched(pc, bc, cond_cols, "inner", True))
         for lv in big:
             pc = _point_cells(points, spec, [lv], x, y)
-            bc = box_cells.where(F.col("_lvl") == lv)
+            bc = listed.where(F.col("_lvl") == lv)
             pc, bc, keys = _salted(pc, bc, cond_cols, hot_rows, broadcast_rows)
             parts.append(matched(pc, bc, keys, "inner", False))
         out = parts[0]
@@ -206,7 +206,7 @@ def grid_join(
     out = points
     for lv in small + big:
         pc = _point_cells(out, spec, [lv], x, y)
-        bc = box_cells.where(F.col("_lvl") == lv).drop("_lvl")
+        bc = listed.where(F.col("_lvl") == lv).drop("_lvl")
         keys = ["_gx", "_gy"] + extra_keys
         if lv in small:
             out = matched(pc, bc, keys, "left_anti", True)

@@ -63,7 +63,7 @@ def rects_overlapping_window(rects: DataFrame, window: WindowLike) -> DataFrame:
     )
 
 
-def _rect_boxes(rects: DataFrame) -> DataFrame:
+def rect_boxes(rects: DataFrame) -> DataFrame:
     """Usable rectangles as ``rect_id`` plus box columns (the join's box side)."""
     return usable_rects(rects).select("rect_id", *[c.alias(n) for n, c in bounds_columns().items()])
 
@@ -77,7 +77,7 @@ def spatial_join(points: DataFrame, rects: DataFrame, cell_size: float | None =
     rows.  Equal to the plain range predicate over all pairs for any ``cell_size``.
     """
     pts = usable_points(points)
-    pairs = grid_join(pts, _rect_boxes(rects), cell=cell_size, broadcast_rows=broadcast_rows)
+    pairs = grid_join(pts, rect_boxes(rects), cell=cell_size, broadcast_rows=broadcast_rows)
     return pairs.select("rect_id", *pts.columns)
 
 
@@ -140,7 +140,7 @@ def rects_per_point(points: DataFrame, rects: DataFrame, cell_size: float | None
 def points_outside_rects(points: DataFrame, rects: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Usable point rows inside no usable rectangle (repeats kept): ``point_id``, ``x``, ``y``."""
     pts = usable_points(points)
-    return grid_join(pts, _rect_boxes(rects), how="left_anti", cell=cell_size).select(*pts.columns)
+    return grid_join(pts, rect_boxes(rects), how="left_anti", cell=cell_size).select(*pts.columns)
 
 
 def top_rects_by_points(points: DataFrame, rects: DataFrame, k: int = 20, cell_size: float | None = None) -> DataFrame:

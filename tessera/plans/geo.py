@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import quality, spatial
+from tessera.operators import hotspots, nearest, overlaps, quality, spatial
 from tessera.plans.tables import table, window_corners
 
 DEFAULT_WINDOW_ID = 1
@@ -83,3 +83,25 @@ def reject_invalid_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
         {"geo_points": _points(spark, data_dir), "km_points": table(spark, data_dir, "km_points")},
         {"geo_rects": _rects(spark, data_dir)},
     )
+
+
+def point_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hotspots.point_hotspots(table(spark, data_dir, "km_points"))
+
+
+def nearest_rect_per_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nearest.nearest_boxes(spatial.usable_points(_points(spark, data_dir)), spatial.rect_boxes(_rects(spark, data_dir)), "rect_id")
+
+
+def _single_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable rectangles' edges, one row per rectangle."""
+    return spatial.rect_boxes(_rects(spark, data_dir)).dropDuplicates(["rect_id"])
+
+
+def rect_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return overlaps.overlapping_boxes(_single_boxes(spark, data_dir), "rect_id").withColumnsRenamed({"a": "rect_a", "b": "rect_b"})
+
+
+def rect_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    zones = overlaps.box_zones(spatial.usable_points(_points(spark, data_dir)), _single_boxes(spark, data_dir), "rect_id")
+    return zones.withColumnRenamed("zone", "zone_id")

@@ -104,3 +104,36 @@ SELECT source, row_id, reason FROM (
   FROM geo_rects
 ) WHERE reason IS NOT NULL
 """
+
+POINT_HOTSPOTS_SQL = """
+WITH RECURSIVE cells AS (
+  SELECT CAST(floor(x / 100) AS BIGINT) AS i, CAST(floor(y / 100) AS BIGINT) AS j, count(*) AS n
+  FROM km_points WHERE isfinite(x) AND isfinite(y) GROUP BY 1, 2
+), dense AS (SELECT * FROM cells WHERE n * 5000 >= (SELECT sum(n) FROM cells)),
+reach(i, j, ci, cj) AS (
+  SELECT i, j, i, j FROM dense
+  UNION
+  SELECT r.i, r.j, d.i, d.j FROM reach r JOIN dense d ON abs(d.i - r.ci) <= 1 AND abs(d.j - r.cj) <= 1
+), first AS (SELECT i, j, min((ci, cj)) AS c FROM reach GROUP BY i, j)
+SELECT c[1] AS cell_i, c[2] AS cell_j, count(*) AS n_cells, CAST(sum(n) AS BIGINT) AS n_points,
+  min(i) * 100e0 AS xmin, (max(i) + 1) * 100e0 AS xmax, min(j) * 100e0 AS ymin, (max(j) + 1) * 100e0 AS ymax
+FROM first JOIN dense USING (i, j) GROUP BY c
+"""
+
+NEAREST_RECT_PER_POINT_SQL = f"""
+WITH pts AS (SELECT DISTINCT x, y FROM geo_points p WHERE {USABLE_POINT}),
+     gaps AS (
+       SELECT p.x, p.y, r.rect_id, greatest(r.x - p.x, 0, p.x - (r.x + r.width)) AS dx, greatest(r.y - r.height - p.y, 0, p.y - r.y) AS dy
+       FROM pts p, geo_rects r WHERE {USABLE_RECT}
+     ),
+     best AS (SELECT x, y, min((dx * dx + dy * dy, rect_id)) AS b FROM gaps GROUP BY x, y)
+SELECT p.point_id, p.x, p.y, b[2] AS rect_id, sqrt(b[1]) AS distance
+FROM geo_points p LEFT JOIN best USING (x, y) WHERE {USABLE_POINT}
+"""
+
+RECT_OVERLAPS_SQL = f"""
+WITH rects AS (SELECT DISTINCT ON (rect_id) rect_id, x, x + width AS x2, y - height AS y1, y FROM geo_rects r WHERE {USABLE_RECT})
+SELECT a.rect_id AS rect_a, b.rect_id AS rect_b,
+  (least(a.x2, b.x2) - greatest(a.x, b.x)) * (least(a.y, b.y) - greatest(a.y1, b.y1)) AS shared_area
+FROM rects a JOIN rects b ON a.rect_id < b.rect_id AND a.x <= b.x2 AND b.x <= a.x2 AND a.y1 <= b.y AND b.y1 <= a.y
+"""

@@ -15,7 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.operators import clustering as km
 from tessera.operators.grid import BROADCAST_ROWS, grid_join, plan_grid
-from tessera.operators.spatial import _rect_boxes, usable_points
+from tessera.operators.spatial import rect_boxes, usable_points
 from tessera.streaming.batches import read_table, run_available, write_batch
 
 POINT_COUNTS = StructType([StructField("rect_id", StringType()), StructField("n_points", LongType())])
@@ -30,7 +30,7 @@ def _points_stream(spark: SparkSession, source: str, schema: StructType | str,
 
 
 def _pairs(points: DataFrame, rects: DataFrame, cell_size: float | None) -> DataFrame:
-    boxes = _rect_boxes(rects)
+    boxes = rect_boxes(rects)
     spec = plan_grid(boxes, cell_size)
     if sum(spec.level_rows.values()) > BROADCAST_ROWS:
         raise ValueError("the rectangle table is too large to broadcast to a stream; join in batch instead")

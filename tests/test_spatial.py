@@ -100,7 +100,7 @@ def test_shuffle_and_salted_paths_match_broadcast(spark):
     ]
     pdf = spark.createDataFrame(prow, "point_id long, x double, y double")
     rdf = spark.createDataFrame(rrow, "rect_id string, x double, y double, width double, height double")
-    boxes = spatial._rect_boxes(rdf)
+    boxes = spatial.rect_boxes(rdf)
     expected = _brute(prow, rrow)
     bcast = grid.grid_join(pdf, boxes).select("rect_id", "point_id", "x", "y").collect()
     shuffled = grid.grid_join(pdf, boxes, broadcast_rows=0, hot_rows=50).select("rect_id", "point_id", "x", "y").collect()
@@ -145,6 +145,9 @@ ORACLES = [
     (geo.top_rects_by_points, geo_sql.TOP_RECTS_BY_POINTS_SQL),
     (geo.window_summary, geo_sql.WINDOW_SUMMARY_SQL),
     (geo.join_pair_count_estimate, geo_sql.JOIN_PAIR_COUNT_SQL),
+    (geo.point_hotspots, geo_sql.POINT_HOTSPOTS_SQL),
+    (geo.nearest_rect_per_point, geo_sql.NEAREST_RECT_PER_POINT_SQL),
+    (geo.rect_overlaps, geo_sql.RECT_OVERLAPS_SQL),
     (geo.reject_invalid_geometry, geo_sql.REJECT_INVALID_GEOMETRY_SQL),
 ]
 
