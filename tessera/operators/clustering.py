@@ -217,6 +217,19 @@ def labels(points: DataFrame, run: KMeansRun) -> DataFrame:
     return assign_nearest(points, run.final).select("point_id", "cluster_id", "distance")
 
 
+def save_model(points: DataFrame, run: KMeansRun, path: str, mode: str = "error") -> None:
+    """Write a run's final centroids and, in ``reach``, how far a training point lies from its nearest one at most."""
+    reach = assign_nearest(points, run.final).agg(F.max("distance")).first()[0]
+    rows = [(c.cluster_id, c.cx, c.cy, reach) for c in run.final]
+    points.sparkSession.createDataFrame(rows, "cluster_id int, cx double, cy double, reach double").write.mode(mode).parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[list[Centroid], float | None]:
+    """The centroids and the reach that :func:`save_model` wrote."""
+    model = spark.read.parquet(path)
+    return collect_centroids(model), model.agg(F.max("reach")).first()[0]
+
+
 def cost_history(points: DataFrame, seeds: list[Centroid], max_iter: int = MAX_ITER, tol: float = TOL) -> DataFrame:
     """Cost of the seeds (iteration 0) and of each iteration's centroids: ``iteration``, ``clusters``, ``cost``.
 

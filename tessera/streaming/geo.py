@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from tessera.functions.geometry import usable_point
 from tessera.operators import clustering as km
 from tessera.operators.grid import BROADCAST_ROWS, grid_join, plan_grid
 from tessera.operators.spatial import rect_boxes, usable_points
-from tessera.streaming.batches import read_table, run_available, write_batch
+from tessera.streaming.batches import Snapshots, read_table, run_available, write_batch
 
+FAR_POINTS = StructType([StructField("arrived_at", TimestampType()), StructField("n_points", LongType()),
+                         StructField("n_far", LongType())])
 POINT_COUNTS = StructType([StructField("rect_id", StringType()), StructField("n_points", LongType())])
 
 
@@ -87,3 +90,28 @@ def assign_nearest_stream(spark: SparkSession, source: str, schema: StructType |
     labels = km.assign_nearest(pts, centroids).select("point_id", "cluster_id", "distance")
     run_available(labels.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
     return spark.read.parquet(output)
+
+
+def far_points_stream(spark: SparkSession, source: str, schema: StructType | str, model: str, table: str,
+                      checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per arrival, the share of points farther from every trained centroid than any training point was.
+
+    A growing share tells that the clusters are out of date.  ``model`` is what ``clustering.save_model`` wrote; it
+    stays as it is.  ``source`` holds ``arrived_at``, ``x`` and ``y``; all rows with one ``arrived_at`` are one
+    arrival, whatever files they stand in.  Returns the table so far, one row per arrival: ``arrived_at``,
+    ``n_points``, ``n_far`` and ``share_far``, null without a usable point.
+    """
+    centroids, reach = km.load_model(spark, model)
+    far = F.sqrt(km.nearest(centroids)["d2"]) > F.lit(reach)
+    arrivals = Snapshots(spark, table, FAR_POINTS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("arrived_at").agg(
+            F.count_if(usable_point()).alias("n_points"), F.count_if(usable_point() & far).alias("n_far")
+        )
+        every = arrivals.read(before=batch_id).unionByName(counts).groupBy("arrived_at")
+        arrivals.write(every.agg(F.sum("n_points").alias("n_points"), F.sum("n_far").alias("n_far")), batch_id)
+
+    points = _points_stream(spark, source, schema, max_files_per_trigger)
+    run_available(points.writeStream.foreachBatch(handle), checkpoint)
+    return arrivals.read().withColumn("share_far", F.try_divide("n_far", "n_points"))

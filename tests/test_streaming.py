@@ -158,3 +158,20 @@ def test_label_stream(spark, tmp_path, sf001):
     ref = km.assign_nearest(points, cents).select("point_id", "cluster_id", "distance")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, ref.collect()))
     assert got.where(F.col("cluster_id").isNull()).count() == 0
+
+
+def test_far_points_by_arrival_survive_a_restart(spark, tmp_path):
+    trained = spark.createDataFrame([(0.0, 0.0), (2.0, 0.0), (10.0, 10.0)], "x double, y double")
+    run = km.lloyd(trained, [km.Centroid(0, 0.0, 0.0), km.Centroid(1, 9.0, 9.0)])
+    model, src = str(tmp_path / "model"), str(tmp_path / "src")
+    km.save_model(trained, run, model)
+    first, second = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    rows = [(first, 0.0, 0.0), (first, 2.0, 0.0), (first, 1.0, 1.5), (first, None, 0.0), (second, float("nan"), 1.0)]
+    arrivals = spark.createDataFrame(rows, "arrived_at timestamp, x double, y double")
+    args = (spark, src, arrivals.schema, model, str(tmp_path / "out"), str(tmp_path / "ck"))
+    arrivals.repartition(3).write.parquet(src)
+    geo.far_points_stream(*args, max_files_per_trigger=1)
+    arrivals.where("x = 1").write.mode("append").parquet(src)
+    for _ in range(2):
+        got = sorted(map(tuple, geo.far_points_stream(*args).collect()))
+        assert got == [(first, 4, 2, 0.5), (second, 0, 0, None)]
