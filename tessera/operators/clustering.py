@@ -80,7 +80,8 @@ def nearest(cents: list[Centroid], x: str = "x", y: str = "y") -> Column:
         return items[0] if len(items) == 1 else F.least(*items)
     arr = F.array(*[F.struct(F.lit(c.cluster_id).alias("id"), F.lit(c.cx).alias("cx"), F.lit(c.cy).alias("cy"))
                     for c in cands])
-    init = F.struct(F.lit(float("inf")).alias("d2"), F.lit(None).cast("int").alias("cluster_id"))
+    # Starting from a centroid, not from infinity, gives every point a cluster, even where the square overflows.
+    init = F.struct(d2(F.lit(cands[0].cx), F.lit(cands[0].cy)).alias("d2"), F.lit(cands[0].cluster_id).alias("cluster_id"))
 
     def step(acc: Column, c: Column) -> Column:
         cand = F.struct(d2(c["cx"], c["cy"]).alias("d2"), c["id"].alias("cluster_id"))

@@ -16,9 +16,10 @@ Physical strategy, decided from the size of the box side (a count, never a guess
 * box cells of every level fit ``broadcast_rows`` -> one broadcast hash join, the point
   side is never shuffled, so no point skew can hurt;
 * otherwise the small levels are broadcast and the large ones shuffled; before the
-  shuffle, cells holding more than ``hot_rows`` points are salted: their points are
-  spread over several sub-keys and their boxes copied to each, so one crowded cell (a
-  default location, say) cannot end up in a single task.
+  shuffle, cells with more than ``hot_rows`` points, or ``HOT_PAIRS`` pairs of a point and
+  a box, are salted: their points are spread over several sub-keys and their boxes copied
+  to each, so one crowded cell (a default location, say) cannot end up in a single task.
+  Equal points would get the same sub-key, so they are folded into one row first.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tessera.functions.geometry import contains
 
@@ -36,6 +36,7 @@ FANOUT = 16
 PER_AXIS = 16
 BROADCAST_ROWS = 2_000_000
 HOT_ROWS = 2_000_000
+HOT_PAIRS = 2_000_000_000
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ def plan_grid(boxes: DataFrame, cell: float | None = None) -> GridSpec:
     return GridSpec(cell, {int(r["_lvl"]): int(r["count"]) for r in rows})
 
 
-def _point_cells(points: DataFrame, spec: GridSpec, levels: list[int], x: str, y: str) -> DataFrame:
+def point_cells(points: DataFrame, spec: GridSpec, levels: list[int], x: str, y: str) -> DataFrame:
     keys = F.array(*[
         F.struct(
             F.lit(lv).alias("_lvl"),
@@ -104,19 +105,21 @@ def _point_cells(points: DataFrame, spec: GridSpec, levels: list[int], x: str, y
 
 
 def _salted(pc: DataFrame, bc: DataFrame, keys: list[str], hot_rows: int, broadcast_rows: int):
-    """Spread crowded cells over several sub-keys; returns the two sides and the key list."""
-    hot = (
-        pc.groupBy(*keys).count()
-        .where(F.col("count") > hot_rows)
-        .select(*keys, F.ceil(F.col("count") / F.lit(hot_rows)).cast("int").alias("_salts"))
-    )
+    """Spread crowded cells over several sub-keys; returns the two sides and the key list.
+
+    With crowded cells, the points come folded, with the number of equal ones in ``_copies``.
+    """
+    held = pc.groupBy(*keys).agg(F.count(F.lit(1)).alias("_np")).join(bc.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nb")), keys, "left")
+    salts = F.greatest(F.ceil(F.col("_np") / F.lit(hot_rows)), F.ceil(F.col("_np") * F.coalesce("_nb", F.lit(0)) / F.lit(HOT_PAIRS)))
+    hot = held.select(*keys, F.least(salts, F.col("_np")).cast("int").alias("_salts")).where("_salts > 1")
     n_hot = hot.count()
     if n_hot == 0:
         return pc, bc, keys
     if n_hot <= broadcast_rows:
         hot = F.broadcast(hot)
-    pc = pc.join(hot, keys, "left").withColumn(
-        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*pc.columns), F.col("_salts")))
+    columns = pc.columns
+    pc = pc.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies")).join(hot, keys, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*columns), F.col("_salts")))
     ).drop("_salts")
     bc = bc.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
@@ -184,16 +187,18 @@ def grid_join(
         j = p.join(b, cond + [test], jtype)
         if jtype == "inner":
             j = j.select(*[pcol(c).alias(c) for c in pc.columns], *[bcol(c).alias(c) for c in bc.columns if c not in keys])
+        if "_copies" in pc.columns:
+            j = j.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies")
         return j
 
     if how == "inner":
         parts = []
         if small:
-            pc = _point_cells(points, spec, small, x, y)
+            pc = point_cells(points, spec, small, x, y)
             bc = listed.where(F.col("_lvl").isin(small))
             parts.append(matched(pc, bc, cond_cols, "inner", True))
         for lv in big:
-            pc = _point_cells(points, spec, [lv], x, y)
+            pc = point_cells(points, spec, [lv], x, y)
             bc = listed.where(F.col("_lvl") == lv)
             pc, bc, keys = _salted(pc, bc, cond_cols, hot_rows, broadcast_rows)
             parts.append(matched(pc, bc, keys, "inner", False))
@@ -205,7 +210,7 @@ def grid_join(
     # left_anti: a point survives only if no level holds a containing box.
     out = points
     for lv in small + big:
-        pc = _point_cells(out, spec, [lv], x, y)
+        pc = point_cells(out, spec, [lv], x, y)
         bc = listed.where(F.col("_lvl") == lv).drop("_lvl")
         keys = ["_gx", "_gy"] + extra_keys
         if lv in small:
@@ -219,5 +224,5 @@ def grid_join(
 
 def _empty_inner(points: DataFrame, boxes: DataFrame) -> DataFrame:
     """The inner join of anything with no boxes: no rows, both sides' columns."""
-    fields = list(points.schema.fields) + [f for f in boxes.schema.fields if f.name not in points.columns]
-    return points.sparkSession.createDataFrame([], StructType(fields))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in boxes.schema.fields if f.name not in points.columns]
+    return points.where(F.lit(False)).select("*", *missing)

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.geometry import Window2D, bounds_columns, usable_point, usable_rect, window_bounds
-from tessera.operators.grid import BROADCAST_ROWS, grid_join, plan_grid
+from tessera.operators.grid import BROADCAST_ROWS, box_cells, grid_join, plan_grid, point_cells
+from tessera.session import stored
 
 WindowLike = Window2D | Sequence[float]
 
@@ -102,13 +103,12 @@ def spatial_join_all_windows(points: DataFrame, rects: DataFrame, windows: DataF
                              cell_size: float | None = None) -> DataFrame:
     """The windowed join for every window at once: ``window_id``, ``rect_id``, ``point_id``, ``x``, ``y``.
 
-    The pairs are computed once and then matched to the windows holding their point,
-    which is itself a point-in-box join (windows are boxes), so a pair inside several
-    windows appears once per window.
+    Points are matched to the windows first, which is itself a point-in-box join (windows are
+    boxes), so those outside all windows never meet a rectangle.  A pair inside several windows
+    appears once per window.
     """
-    pairs = spatial_join(points, rects, cell_size)
-    tagged = grid_join(pairs, _window_boxes(windows))
-    return tagged.select("window_id", "rect_id", "point_id", "x", "y")
+    inside = grid_join(usable_points(points), _window_boxes(windows)).select("window_id", *points.columns)
+    return grid_join(inside, rect_boxes(rects), cell=cell_size).select("window_id", "rect_id", "point_id", "x", "y")
 
 
 def points_per_rect(points: DataFrame, rects: DataFrame, cell_size: float | None = None) -> DataFrame:
@@ -186,7 +186,7 @@ def rects_touching_windows(rects: DataFrame, windows: DataFrame) -> DataFrame:
         .select(
             "window_id", F.col("_c._cls").alias("_cls"), "wxmin", "wxmax", "wymin", "wymax",
             (F.col("wxmin") - F.col("_c.mw") - margin).alias("xmin"), F.col("wxmax").alias("xmax"),
-            (F.col("wymin") - F.col("_c.mh")).alias("ymin"), (F.col("wymax") + margin).alias("ymax"),
+            (F.col("wymin") - F.col("_c.mh") - margin).alias("ymin"), F.col("wymax").alias("ymax"),
         )
     )
     corners = rect_rows.withColumnsRenamed({"xmin": "_cx", "ymin": "_cy", "xmax": "_rx2", "ymax": "_ry2"})
@@ -206,16 +206,15 @@ def _size_class(b: dict) -> F.Column:
 def window_summary(points: DataFrame, rects: DataFrame, windows: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Per window: points inside, rectangles touching, joined pairs (zeros, never missing).
 
-    Columns: ``window_id``, ``n_points``, ``n_rects``, ``n_pairs``.  All three counts are
-    point-in-box joins against the (small) window table followed by map-side counts.
+    Columns: ``window_id``, ``n_points``, ``n_rects``, ``n_pairs``.  Equal points are folded into one
+    row with a count, and only those inside some window are joined to the rectangles.
     """
     wb = _window_boxes(windows)
-    spec = plan_grid(wb)
-    pts = usable_points(points).select("x", "y")
-    n_points = grid_join(pts, wb, spec=spec).groupBy("window_id").agg(F.count(F.lit(1)).alias("n_points"))
+    places = usable_points(points).groupBy("x", "y").agg(F.count(F.lit(1)).alias("_n"))
+    inside = grid_join(places, wb).select("window_id", "x", "y", "_n")
+    n_points = inside.groupBy("window_id").agg(F.sum("_n").alias("n_points"))
     n_rects = rects_touching_windows(rects, windows).groupBy("window_id").agg(F.count(F.lit(1)).alias("n_rects"))
-    pairs = spatial_join(points.select("x", "y"), rects, cell_size).select("x", "y")
-    n_pairs = grid_join(pairs, wb, spec=spec).groupBy("window_id").agg(F.count(F.lit(1)).alias("n_pairs"))
+    n_pairs = grid_join(inside, rect_boxes(rects), cell=cell_size).groupBy("window_id").agg(F.sum("_n").alias("n_pairs"))
     out = wb.select("window_id")
     for part in (n_points, n_rects, n_pairs):
         out = out.join(part, "window_id", "left")
@@ -225,21 +224,27 @@ def window_summary(points: DataFrame, rects: DataFrame, windows: DataFrame, cell
     )
 
 
-def join_pair_count_estimate(points: DataFrame, rects: DataFrame, cell_size: float | None = None) -> DataFrame:
-    """The number of pairs ``spatial_join`` would return, without producing them: ``pairs_est``.
+def join_pair_count_estimate(points: DataFrame, rects: DataFrame, cell_size: float | None = None,
+                             draws: int = 1_000_000, seed: int = 1) -> DataFrame:
+    """About how many pairs ``spatial_join`` would return, without producing them: ``pairs_est``.
 
-    Copies are folded first: points by location, rectangles by their box, each with a
-    multiplicity.  The join then runs on distinct locations and boxes and sums the
-    products of multiplicities, so a crowded default location costs one row, not
-    millions.  The figure is exact; it is returned as a double estimate.
+    Each location's chance to be drawn follows the most pairs it can have: its points times the
+    rectangles in its grid cells.  So crowded places are always counted, sparse ones by sample, and about ``draws``
+    locations are joined in all.  With C such possible pairs for each real one, the standard deviation is at
+    most ``sqrt(C / draws)`` of the result: 0.3 % for C = 10.  With at most ``draws`` possible pairs, the result is exact.
     """
-    locs = usable_points(points).groupBy("x", "y").agg(F.count(F.lit(1)).alias("_wp"))
-    boxes = (
-        usable_rects(rects).select(*[c.alias(n) for n, c in bounds_columns().items()])
-        .groupBy("xmin", "xmax", "ymin", "ymax").agg(F.count(F.lit(1)).alias("_wr"))
-    )
-    matched = grid_join(locs, boxes, cell=cell_size)
-    return matched.agg(F.coalesce(F.sum(F.col("_wp") * F.col("_wr")), F.lit(0)).cast("double").alias("pairs_est"))
+    places = usable_points(points).groupBy("x", "y").agg(F.count(F.lit(1)).alias("_wp"))
+    boxes = rect_boxes(rects).groupBy("xmin", "xmax", "ymin", "ymax").agg(F.count(F.lit(1)).alias("_wr"))
+    spec = plan_grid(boxes, cell_size)
+    cells = box_cells(boxes, spec.cell).groupBy("_lvl", "_gx", "_gy").agg(F.sum("_wr").alias("_near"))
+    levels = sorted(spec.level_rows) or [0]
+    possible = point_cells(places, spec, levels, "x", "y").join(cells, ["_lvl", "_gx", "_gy"])
+    possible = stored(possible.groupBy("x", "y", "_wp").agg((F.col("_wp") * F.sum("_near")).alias("_most")), "possible-pairs")
+    step = max(1.0, (possible.agg(F.sum(F.col("_most").cast("double"))).first()[0] or 0.0) / draws)
+    chance = F.least(F.lit(1.0), F.col("_most") / F.lit(step))
+    luck = F.pmod(F.xxhash64("x", "y", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    drawn = possible.where(luck < chance).select("x", "y", (F.col("_wp") / chance).alias("_wp"))
+    return grid_join(drawn, boxes, spec=spec).agg(F.coalesce(F.sum(F.col("_wp") * F.col("_wr")), F.lit(0.0)).alias("pairs_est"))
 
 
 def point_coordinate_deciles_approx(points: DataFrame, accuracy: int = 10_000) -> DataFrame:

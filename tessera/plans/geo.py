@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import hotspots, nearest, overlaps, quality, spatial
 from tessera.plans.tables import table, window_corners
+from tessera.session import stored
 
 DEFAULT_WINDOW_ID = 1
 
@@ -79,10 +80,11 @@ def point_coordinate_deciles_approx(spark: SparkSession, data_dir: str) -> DataF
 
 
 def reject_invalid_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.reject_invalid_geometry(
+    """Write the unusable rows to a quarantine table in the scratch folder and read it."""
+    return stored(quality.reject_invalid_geometry(
         {"geo_points": _points(spark, data_dir), "km_points": table(spark, data_dir, "km_points")},
         {"geo_rects": _rects(spark, data_dir)},
-    )
+    ), "rejected-geometry")
 
 
 def point_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """Streams of arriving points against fixed rectangles or fixed centroids.
 
 Points arrive as Parquet files in a source folder, in any order and batch sizes.  The
-rectangle table is static: each micro-batch of points is joined to it with the grid
-join (a stream-static equi-join; the rectangle cells are broadcast after a size
-check).  Pairs and labels go to Spark's file sink, which is exactly-once with the
-checkpoint; running counts keep their totals in Spark's state store.
+rectangle table is static and may have any size: each micro-batch of points is joined to it
+with the grid join, which broadcasts or shuffles by size.  Every output is exactly-once across
+restarts from the checkpoint (see ``tessera.streaming.batches``).
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tessera.functions.geometry import usable_point
 from tessera.operators import clustering as km
-from tessera.operators.grid import BROADCAST_ROWS, grid_join, plan_grid
+from tessera.operators.grid import grid_join, plan_grid
 from tessera.operators.spatial import rect_boxes, usable_points
 from tessera.streaming.batches import Snapshots, read_table, run_available, write_batch
 
@@ -32,14 +31,6 @@ def _points_stream(spark: SparkSession, source: str, schema: StructType | str,
     return reader.parquet(source)
 
 
-def _pairs(points: DataFrame, rects: DataFrame, cell_size: float | None) -> DataFrame:
-    boxes = rect_boxes(rects)
-    spec = plan_grid(boxes, cell_size)
-    if sum(spec.level_rows.values()) > BROADCAST_ROWS:
-        raise ValueError("the rectangle table is too large to broadcast to a stream; join in batch instead")
-    return grid_join(usable_points(points), boxes, spec=spec)
-
-
 def spatial_join_stream(spark: SparkSession, source: str, schema: StructType | str, rects: DataFrame,
                         output: str, checkpoint: str, cell_size: float | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,10 +38,16 @@ def spatial_join_stream(spark: SparkSession, source: str, schema: StructType | s
 
     Returns the pairs written so far: ``rect_id``, ``point_id``, ``x``, ``y``.
     """
-    pts = _points_stream(spark, source, schema, max_files_per_trigger).select("point_id", "x", "y")
-    pairs = _pairs(pts, rects, cell_size).select("rect_id", "point_id", "x", "y")
-    run_available(pairs.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
-    return spark.read.parquet(output)
+    boxes = rect_boxes(rects)
+    grid = plan_grid(boxes, cell_size)
+    points = _points_stream(spark, source, schema, max_files_per_trigger).select("point_id", "x", "y")
+    columns = StructType([boxes.schema["rect_id"], *points.schema.fields])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(grid_join(usable_points(batch), boxes, spec=grid).select(*columns.names), output, batch_id)
+
+    run_available(points.writeStream.foreachBatch(handle), checkpoint)
+    return read_table(spark, output, columns).drop("batch")
 
 
 def points_per_rect_stream(spark: SparkSession, source: str, schema: StructType | str, rects: DataFrame,
@@ -58,24 +55,22 @@ def points_per_rect_stream(spark: SparkSession, source: str, schema: StructType
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running count of points per rectangle as points arrive.
 
-    The counts live in the streaming aggregation's state; each batch writes the rows it
-    changed (update mode) to its own folder, and the table is the latest row per
-    rect_id.  Returns ``rect_id``, ``n_points`` for rectangles with at least one point.
+    After each batch ``table`` holds the counts so far, one row per rectangle with at least one
+    point: ``rect_id``, ``n_points``.  Returns it.
     """
-    rect_u = rects.dropDuplicates(["rect_id"])
-    pts = _points_stream(spark, source, schema, max_files_per_trigger).select("x", "y")
-    counts = _pairs(pts, rect_u, cell_size).groupBy("rect_id").agg(F.count(F.lit(1)).alias("n_points"))
+    boxes = rect_boxes(rects.dropDuplicates(["rect_id"]))
+    grid = plan_grid(boxes, cell_size)
+    counts = Snapshots(spark, table, POINT_COUNTS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("rect_id", F.col("n_points").cast("long")), table, batch_id)
+        places = usable_points(batch).groupBy("x", "y").agg(F.count(F.lit(1)).alias("n_points"))
+        arrived = grid_join(places, boxes, spec=grid).groupBy("rect_id").agg(F.sum("n_points").alias("n_points"))
+        both = counts.read(before=batch_id).unionByName(arrived)
+        counts.write(both.groupBy("rect_id").agg(F.sum("n_points").alias("n_points")), batch_id)
 
-    run_available(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
-    return read_point_counts(spark, table)
-
-
-def read_point_counts(spark: SparkSession, table: str) -> DataFrame:
-    rows = read_table(spark, table, POINT_COUNTS)
-    return rows.groupBy("rect_id").agg(F.max_by("n_points", "batch").alias("n_points"))
+    points = _points_stream(spark, source, schema, max_files_per_trigger).select("x", "y")
+    run_available(points.writeStream.foreachBatch(handle), checkpoint)
+    return counts.read()
 
 
 def assign_nearest_stream(spark: SparkSession, source: str, schema: StructType | str,

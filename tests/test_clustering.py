@@ -36,6 +36,13 @@ def test_many_centroids_use_the_folded_form(spark, points):
     assert labels == {1: 0, 2: 0, 3: 1, 4: 1, 5: 0}
 
 
+def test_far_points_get_the_same_cluster_for_few_and_many_centroids(spark):
+    far = spark.createDataFrame([(1, 1e200, 0.0)], "point_id int, x double, y double")
+    for n in (2, km.UNROLL_LIMIT + 1):
+        cents = [km.Centroid(i, float(i), 0.0) for i in range(n)]
+        assert [(r.cluster_id, r.distance) for r in km.assign_nearest(far, cents).collect()] == [(0, float("inf"))]
+
+
 def test_non_finite_centroid_never_wins(points):
     cents = [km.Centroid(0, float("nan"), 0.0), km.Centroid(1, 50.0, 50.0)]
     assert {r.cluster_id for r in km.assign_nearest(points, cents).collect()} == {1}

@@ -195,11 +195,13 @@ def test_typed_records(spark):
     assert (b.id, b.device, b.flags, b.ts, b.reading) == (None, None, None, None, None)
 
 
-def test_validate_reasons(spark):
+def test_good_and_bad_records_are_sorted_out(spark, tmp_path):
     files = {"v.json": ['[', '{"ID": 1, "Flags": 1, "ts": "2026-03-02T05:45:56Z"},', '{"ID": 2, "ts": "bad"},',
                         '{"ID": 3, "Flags": null, "ts": "2026-03-02T05:45:56Z"},', '{"ID": 4, "Flags": 2,']}
-    got = sorted((r.line_no, r.reason) for r in quality.validate_json_records(_lines(spark, files)).collect())
-    assert got == [(3, "bad_ts"), (3, "no_flags"), (4, "null_flags"), (5, "incomplete")]
+    problems = quality.sort_out_json_records(_lines(spark, files), str(tmp_path / "good"), str(tmp_path / "bad"))
+    assert sorted((r.line_no, r.reason) for r in problems.collect()) == [(3, "bad_ts"), (3, "no_flags"), (4, "null_flags"), (5, "incomplete")]
+    good = spark.read.parquet(str(tmp_path / "good")).collect()
+    assert [tuple(r) for r in good] == [("v.json", '{"ID": 1, "Flags": 1, "ts": "2026-03-02T05:45:56Z"}')]
 
 
 def test_approximate_distinct_and_frequent(spark, sf001):

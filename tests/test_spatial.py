@@ -111,6 +111,37 @@ def test_shuffle_and_salted_paths_match_broadcast(spark):
     assert outside == len(prow) - len(inside_ids)
 
 
+def test_equal_points_without_ids_are_spread_out(spark):
+    points = spark.createDataFrame([(0.0, 0.0)] * 300 + [(50.0, 50.0)] * 3, "x double, y double")
+    boxes = spark.createDataFrame([("a", -1.0, 1.0, -1.0, 1.0), ("b", 0.0, 1.0, 0.0, 1.0)], "rect_id string, xmin double, xmax double, ymin double, ymax double")
+    joined = grid.grid_join(points, boxes, broadcast_rows=0, hot_rows=50)
+    assert sorted(map(tuple, joined.groupBy("rect_id").count().collect())) == [("a", 300), ("b", 300)]
+    assert joined.columns == ["x", "y", "rect_id", "xmin", "xmax", "ymin", "ymax"]
+    assert grid.grid_join(points, boxes, how="left_anti", broadcast_rows=0, hot_rows=50).count() == 3
+
+
+def test_touching_window_edge_survives_rounding(spark):
+    rects = spark.createDataFrame([("a", 0.0, 8.135, 1.0, 24.135)], "rect_id string, x double, y double, width double, height double")
+    windows = spark.createDataFrame([(1, 0.0, 8.135, 5.0, 20.0)], "window_id int, x1 double, y1 double, x2 double, y2 double")
+    points = spark.createDataFrame([(1, 0.5, 8.135)] * 2, "point_id long, x double, y double")
+    assert [tuple(r) for r in spatial.window_summary(points, rects, windows).collect()] == [(1, 2, 1, 2)]
+
+
+def test_pair_estimate_comes_close_on_skewed_points(spark):
+    rng = random.Random(3)
+    rects = [(f"r{i}", rng.uniform(0, 1000), rng.uniform(0, 1000), rng.uniform(1, 60), rng.uniform(1, 60)) for i in range(400)]
+    rects += [(f"c{i}", 500 - rng.random(), 501 + rng.random(), 5.0, 5.0) for i in range(200)]
+    rdf = spark.createDataFrame(rects, "rect_id string, x double, y double, width double, height double")
+    spread = spark.range(40_000).select((F.rand(1) * 1000).alias("x"), (F.rand(2) * 1000).alias("y"))
+    crowd = spark.range(4_000).select((F.rand(3) + 500).alias("x"), (F.rand(4) + 500).alias("y"))
+    points = spread.unionByName(crowd).unionByName(spark.range(5_000).select(F.lit(500.5).alias("x"), F.lit(500.5).alias("y")))
+    exact = spatial.spatial_join(points, rdf).count()
+    for seed in (1, 2):
+        assert abs(spatial.join_pair_count_estimate(points, rdf, draws=20_000, seed=seed).first().pairs_est - exact) <= 0.02 * exact
+    assert spatial.join_pair_count_estimate(points, rdf, draws=10**9).first().pairs_est == exact
+    assert spatial.join_pair_count_estimate(points, rdf.limit(0)).first().pairs_est == 0
+
+
 def test_unusable_rows_are_ignored(spark):
     pdf = spark.createDataFrame([(1, 1.0, 1.0), (2, float("nan"), 1.0), (3, None, 1.0), (4, float("inf"), 1.0)],
                                 "point_id long, x double, y double")

@@ -175,3 +175,11 @@ def test_far_points_by_arrival_survive_a_restart(spark, tmp_path):
     for _ in range(2):
         got = sorted(map(tuple, geo.far_points_stream(*args).collect()))
         assert got == [(first, 4, 2, 0.5), (second, 0, 0, None)]
+
+
+def test_point_streams_without_rectangles(spark, tmp_path):
+    points = spark.createDataFrame([(1, 0.0, 0.0)], "point_id long, x double, y double")
+    rects = spark.createDataFrame([], "rect_id string, x double, y double, width double, height double")
+    points.write.parquet(str(tmp_path / "src"))
+    for i, stream in enumerate([geo.spatial_join_stream, geo.points_per_rect_stream]):
+        assert stream(spark, str(tmp_path / "src"), points.schema, rects, str(tmp_path / f"o{i}"), str(tmp_path / f"c{i}")).count() == 0
