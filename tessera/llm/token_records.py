@@ -41,8 +41,12 @@ from tessera.session import scratch_path
 
 #: Text that goes into one file of records.
 FILE_BYTES = 32 << 20
-#: Distinct words that a Python worker remembers with their token ids.
-WORDS_KEPT = 600_000
+#: New words after which a Python worker forgets those that it has not met since as many before.
+WORDS_KEPT = 200_000
+#: Words that are tokenized at once; the tokenizer needs about a kilobyte for each.
+WORDS_AT_ONCE = 4_000
+#: Bytes of text whose tokens are put together at once.
+PIECE_BYTES = 2 << 20
 
 INDEX = "doc_id bigint, part bigint, file string, offset bigint, length bigint, start_in_part bigint, n_tokens bigint, ids_crc32 bigint"
 
@@ -86,6 +90,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         # A byte-level tokenizer that begins a new word at each single space gives the same ids
         # for the words as for the whole text.
         import json
@@ -103,18 +108,20 @@ class _Encoder:
 
     def _lookup(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > WORDS_KEPT:
-            self.known = {}
+            self.earlier, self.known = self.known, {}
         code = "H" if self.dtype.itemsize == 2 else "I"
         if new := [w for w in words if w not in self.known]:
-            for k in range(0, len(new), 20_000):
-                part = new[k : k + 20_000]
+            self.known.update((w, self.earlier[w]) for w in new if w in self.earlier)
+            new = [w for w in new if w not in self.earlier]
+            for k in range(0, len(new), WORDS_AT_ONCE):
+                part = new[k : k + WORDS_AT_ONCE]
                 encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
                 self.known.update((w, array(code, e.ids).tobytes()) for w, e in zip(part, encoded))
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each row's token ids."""
-        for _, _, data, offsets in pieces(texts, 4 << 20):
+        for _, _, data, offsets in pieces(texts, PIECE_BYTES):
             cut = np.zeros(len(data) + 1, bool)
             if self.by_word and len(data) > 2:
                 before = _GRAPHIC[data]
