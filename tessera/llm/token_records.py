@@ -45,6 +45,8 @@ FILE_BYTES = 32 << 20
 WORDS_KEPT = 200_000
 #: Words that are tokenized at once; the tokenizer needs about a kilobyte for each.
 WORDS_AT_ONCE = 4_000
+#: Words that are tokenized as one text.
+WORDS_JOINED = 100
 #: Bytes of text whose tokens are put together at once.
 PIECE_BYTES = 2 << 20
 
@@ -53,6 +55,8 @@ INDEX = "doc_id bigint, part bigint, file string, offset bigint, length bigint,
 #: A space is a safe place to cut a text where a visible ASCII or a two-byte letter stands on either side.
 _GRAPHIC = np.array([0x20 < b < 0x7F for b in range(256)])
 _TWO_BYTE_LEAD = np.array([0xC3 <= b <= 0xDF for b in range(256)])
+_INNER = _GRAPHIC | _TWO_BYTE_LEAD
+_GRAPHIC_BYTES, _LEAD_BYTES, _INNER_BYTES = (frozenset(np.flatnonzero(x).tolist()) for x in (_GRAPHIC, _TWO_BYTE_LEAD, _INNER))
 
 
 def _masked(data: bytes) -> int:
@@ -98,6 +102,12 @@ class _Encoder:
         spec = json.loads(tokenizer_json)
         first = spec.get("pre_tokenizer") or {}
         self.by_word = spec.get("normalizer") is None and first.get("type") == "ByteLevel" and not first.get("add_prefix_space") and first.get("use_regex", True) and not any(t.get("lstrip") or t.get("rstrip") or " " in t["content"] for t in spec.get("added_tokens", []))
+        # A byte-level vocabulary writes each byte as one character; added tokens stand there as they are.
+        self.id_bytes = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, np.int64)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.id_bytes[number] = len(token)
+        for added in spec.get("added_tokens", []):
+            self.id_bytes[added["id"]] = len(added["content"].encode())
 
     @classmethod
     def of(cls, tokenizer_json: str) -> "_Encoder":
@@ -106,17 +116,41 @@ class _Encoder:
             cls.cached = {tokenizer_json: cls(tokenizer_json)}
         return cls.cached[tokenizer_json]
 
+    def _joins(self, word: bytes) -> bool:
+        """Whether a word has the same ids within a text of such words: a safe place to cut lies at both its ends."""
+        return self.by_word and len(word) > 2 and word[0] == 0x20 and word[1] in _INNER_BYTES and (word[-1] in _GRAPHIC_BYTES or word[-2] in _LEAD_BYTES)
+
+    def _joined(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words with their ids, from texts of many words, which take half the time of single ones.
+
+        The ids' lengths in bytes tell where each word ends. Without ids for every byte they can't, and no word comes back.
+        """
+        texts = [b"".join(words[k : k + WORDS_JOINED]).decode() for k in range(0, len(words), WORDS_JOINED)]
+        ids = np.concatenate([np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        sizes, ends = np.cumsum(self.id_bytes[ids]), np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        stops = np.searchsorted(sizes, ends) + 1
+        if stops[-1] != len(ids) or (sizes[stops - 1] != ends).any():
+            return iter(())
+        data, stops = ids.tobytes(), (stops * self.dtype.itemsize).tolist()
+        return zip(words, (data[a:b] for a, b in zip([0, *stops], stops)))
+
+    def _singly(self, words: list[bytes]) -> None:
+        code = "H" if self.dtype.itemsize == 2 else "I"
+        for k in range(0, len(words), WORDS_AT_ONCE):
+            part = words[k : k + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
+            self.known.update((w, array(code, e.ids).tobytes()) for w, e in zip(part, encoded))
+
     def _lookup(self, words: list[bytes]) -> list[bytes]:
         if len(self.known) > WORDS_KEPT:
             self.earlier, self.known = self.known, {}
-        code = "H" if self.dtype.itemsize == 2 else "I"
         if new := [w for w in words if w not in self.known]:
             self.known.update((w, self.earlier[w]) for w in new if w in self.earlier)
             new = [w for w in new if w not in self.earlier]
-            for k in range(0, len(new), WORDS_AT_ONCE):
-                part = new[k : k + WORDS_AT_ONCE]
-                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-                self.known.update((w, array(code, e.ids).tobytes()) for w, e in zip(part, encoded))
+            inner = [w for w in new if self._joins(w)]
+            for k in range(0, len(inner), WORDS_AT_ONCE):
+                self.known.update(self._joined(inner[k : k + WORDS_AT_ONCE]))
+            self._singly([w for w in new if w not in self.known])
         return [self.known[w] for w in words]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -126,7 +160,7 @@ class _Encoder:
             if self.by_word and len(data) > 2:
                 before = _GRAPHIC[data]
                 before[1:] |= _TWO_BYTE_LEAD[data[:-1]]
-                cut[1 : len(data) - 1] = (data[1:-1] == 0x20) & before[:-2] & (_GRAPHIC | _TWO_BYTE_LEAD)[data[2:]]
+                cut[1 : len(data) - 1] = (data[1:-1] == 0x20) & before[:-2] & _INNER[data[2:]]
             cut[offsets] = True
             bounds = np.flatnonzero(cut).astype(np.int32)
             words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]).dictionary_encode()
