@@ -9,6 +9,7 @@ decided neighbours in the second pass, within the article if the page marks one.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -25,6 +26,12 @@ STOP_WORDS = frozenset(
     "se ses son sont sur un une vous "
     "al como con de del el ella en entre es esta este ha hay la las lo los más me no o para pero por que se sin su sus también un una y ya".split()
 )
+#: Characters that stand for function words in Chinese, Japanese and Thai.
+STOP_CHARACTERS = frozenset("的一是不了在有和就也这這他她我为為与與之のはをにがともでเแไใ")
+MIN_STOP_CHARACTERS = 0.04
+#: Text with longer words than this on average is written without spaces, and says more per character.
+MAX_WORD_CHARS = 15
+MIN_UNSPACED_CHARS = 40
 MIN_CONTENT_CHARS = 140
 MIN_STOP_WORDS = 0.2
 MAX_LINK_SHARE = 0.5
@@ -34,12 +41,14 @@ _BOILERPLATE = {"nav", "aside", "footer", "form", "menu"} | _HIDDEN
 _ARTICLE = {"article", "main"}
 _CONTAINERS = {"address", "blockquote", "body", "center", "details", "dd", "div", "dl", "dt", "figure", "header", "hgroup", "html", "li", "ol", "section", "table", "tbody", "td", "th", "thead", "tfoot", "tr", "ul"} | _BOILERPLATE | _ARTICLE
 _BLOCKS = {"caption", "fieldset", "figcaption", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "legend", "option", "p", "pre", "summary"} | _CONTAINERS
-#: Words in an element's class, id or role that mark what isn't part of the article.
-_MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notice|pagination|popup|promo|related|replies|respond|search|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|widget)(?:$|[\s_-])",
-    re.I,
+#: Words that mark what isn't part of the article wherever they stand in an element's class, id or role.
+_MARKS = frozenset(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs commentlist comments complementary consent contentinfo cookie cookies disqus gdpr masthead "
+    "navbar navigation newsletter pagination popup sidebar sponsor sponsored subscribe".split()
 )
+#: Words that do so only in names made of nothing but these and the words for parts of a layout, as articles have headers and write of shares.
+_WEAK_MARKS = frozenset("banner comment footer header menu modal nav notice promo related replies respond search share sharing social widget".split())
+_LAYOUT = frozenset("area bar block bottom box button buttons container content form global icons inner left links list main outer page panel post posts right section site top wrap wrapper".split())
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|xmp)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*+>|\Z)|"
     r"<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+(?:>|\Z)",
@@ -48,12 +57,17 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=\s|/|$)""", re.I)
 
 
+def _is_mark(name: str) -> bool:
+    words = set(re.findall("[a-z]+", name.lower()))
+    return bool(words & _MARKS or words & _WEAK_MARKS and words <= _WEAK_MARKS | _LAYOUT)
+
+
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _BOILERPLATE or tag == "header" and not in_article:
         return True
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         value = "".join(values)
-        if name.lower() == "hidden" or name.lower() == "aria-hidden" and value.lower() == "true" or tag not in ("html", "body") and _MARKS.search(value):
+        if name.lower() == "hidden" or name.lower() == "aria-hidden" and value.lower() == "true" or tag not in ("html", "body") and any(map(_is_mark, value.split())):
             return True
     return False
 
@@ -64,13 +78,14 @@ def text_blocks(html: str) -> list[tuple[str, int, bool, int]]:
     opened: list[tuple[str, bool, int]] = []  # containers: tag, boilerplate, article
     parts: list[str] = []
     linked = articles = at = 0
-    in_link = False
+    in_link = marked = False  # marked: the block is boilerplate by its own attributes
+    open_tags: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
             _, boilerplate, article = opened[-1] if opened else ("", False, 0)
-            blocks.append((text, linked, boilerplate, article))
+            blocks.append((text, linked, boilerplate or marked, article))
         parts.clear()
         linked = 0
 
@@ -88,17 +103,21 @@ def text_blocks(html: str) -> list[tuple[str, int, bool, int]]:
             parts.append(" ")
         elif tag in _BLOCKS:
             close()
+            _, boilerplate, article = opened[-1] if opened else ("", False, 0)
+            marked = tag not in _CONTAINERS and not ending and _is_boilerplate(tag, m[4] or m[7] or "", article > 0)
             if tag in _CONTAINERS:
                 if not ending:
-                    _, boilerplate, article = opened[-1] if opened else ("", False, 0)
                     boilerplate = boilerplate or _is_boilerplate(tag, m[4] or m[7] or "", article > 0)
                     if tag in _ARTICLE and not boilerplate:
                         articles += 1
                         article = articles
                     opened.append((tag, boilerplate, article))
-                elif any(o[0] == tag for o in opened):
-                    while opened.pop()[0] != tag:
-                        pass
+                    open_tags[tag] += 1
+                elif open_tags[tag]:
+                    closed = ""
+                    while closed != tag:
+                        closed = opened.pop()[0]
+                        open_tags[closed] -= 1
     parts.append(html[at:])
     close()
     return blocks
@@ -108,9 +127,11 @@ def _label(text: str, linked: int, boilerplate: bool) -> bool | None:
     """The first pass: content, boilerplate, or None if the block alone doesn't tell."""
     if boilerplate or linked > MAX_LINK_SHARE * len(text):
         return False
+    words = text.lower().split()
+    if len(text) > MAX_WORD_CHARS * len(words):  # a script without spaces
+        return True if len(text) >= MIN_UNSPACED_CHARS and sum(c in STOP_CHARACTERS for c in text) >= MIN_STOP_CHARACTERS * len(text) else None
     if len(text) < MIN_CONTENT_CHARS:
         return None
-    words = text.lower().split()
     return True if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MIN_STOP_WORDS * len(words) else None
 
 
@@ -121,15 +142,17 @@ def main_text(html: str | None) -> str:
     marked = any(article and not boilerplate for _, _, boilerplate, article in blocks)
     # The distance to the nearest decided block before and after each block, and its label. An
     # article's edge counts as content next to the blocks inside, as boilerplate next to those outside.
+    # The page's edges count as boilerplate, unless no block at all was found to be content.
     near: list[list[tuple[int, bool]]] = [[], []]
+    short = not marked and True not in labels
     for side, order in enumerate((range(len(blocks)), range(len(blocks) - 1, -1, -1))):
-        distance, label, article = 1, marked and bool(blocks) and blocks[order[0]][3] > 0, None
+        distance, label, article = 1, short or marked and bool(blocks) and blocks[order[0]][3] > 0, None
         for k in order:
             if marked and blocks[k][3] != article:
                 article = blocks[k][3]
                 distance, label = 1, article > 0
             near[side].append((distance, label))
-            if labels[k] is None or labels[k] is False and article:  # an advert within an article says nothing about its neighbours
+            if labels[k] is None or labels[k] is False and (article or short):  # an advert within an article says nothing about its neighbours
                 distance += 1
             else:
                 distance, label = 1, bool(labels[k])
@@ -144,7 +167,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """Each page's ``page_id``, ``url``, main ``text`` (empty if none) and its length ``n_chars`` in code points."""
+    """Each page's ``page_id``, ``url``, main ``text`` (empty if none) and its length ``n_chars`` in code points.
+
+    Null and empty pages have an empty text. Repeated rows are each extracted, pages of any length whole.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

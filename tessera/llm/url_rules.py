@@ -33,6 +33,9 @@ SITE_RULES = [
 #: Words that mark advertising, gambling, drug and adult hosts when they stand alone between punctuation.
 BLOCKED_HOST_WORDS = ["ads", "adserver", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "track", "tracker", "viagra", "xxx"]
 
+#: What tokens consist of: ASCII letters and digits, and everything outside ASCII.
+_TOKEN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _RULE = "array<struct<rule:string,pattern:string,tokens:array<string>,site:boolean,size:int,verdict:string>>"
 #: More rules than this are joined by a shuffle.
 BROADCAST_RULES = 50_000
@@ -40,7 +43,7 @@ BROADCAST_RULES = 50_000
 
 def host_of(url: Column) -> Column:
     """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z in lower case; else empty."""
-    return F.coalesce(F.translate(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(F.translate(F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1), _UPPER, _LOWER), F.lit(""))
 
 
 def path_of(url: Column) -> Column:
@@ -49,18 +52,21 @@ def path_of(url: Column) -> Column:
 
 
 def _tokens(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0))
+    return F.array_distinct(F.regexp_extract_all(F.translate(text, _UPPER, _LOWER), F.lit(_TOKEN + "+"), 0))
 
 
 def _rule_table(spark: SparkSession, site_rules: list[SiteRule], blocked_words: list[str]) -> DataFrame:
     """Both kinds of rules as patterns over ``host + path`` with the tokens that any match must have."""
     rules = []
     for r in site_rules:
-        text = r.host + r.path
-        whole = re.findall("[a-z0-9]+(?=[^a-z0-9])", text.lower())  # a token cut off by the rule's end may go on in the address
-        rules.append((text, rf"(?s)^([^/]*\.)?{re.escape(text)}", whole, True, len(text), r.verdict))
+        text, lower = r.host + r.path, str.maketrans(_UPPER, _LOWER)
+        # The host ends where the rule's does, but a token cut off by the end of the rule's path may go on in the address.
+        whole = re.findall(_TOKEN + "+", r.host.translate(lower)) + re.findall(f"{_TOKEN}+(?!{_TOKEN}|$)", r.path.translate(lower))
+        if not whole:
+            raise ValueError(f"The rule {text!r} has no whole word to find it by")
+        rules.append((text, rf"(?s)^([^/]*\.)?{re.escape(r.host.translate(lower))}(?=/|$){re.escape(r.path)}", whole, True, len(text), r.verdict))
     for word in blocked_words:
-        rules.append((word, rf"(?s)^([^/]*[^a-z0-9/])?{re.escape(word)}([^a-z0-9]|$)", [word], False, len(word), "block"))
+        rules.append((word, rf"(?s)^([^/]*(?!{_TOKEN})[^/])?{re.escape(word)}(?!{_TOKEN})", [word], False, len(word), "block"))
     rows = [F.struct(F.lit(a), F.lit(b), F.array(*map(F.lit, c)), F.lit(d), F.lit(e), F.lit(f)) for a, b, c, d, e, f in rules]
     return spark.range(1).select(F.inline(F.array(*rows).cast(_RULE) if rows else F.array().cast(_RULE)))
 
