@@ -213,16 +213,19 @@ def remove_contaminated(documents: DataFrame, benchmark: DataFrame, window: int
 
     Kept rows pass through unchanged, with all their columns; null and wordless texts are kept.
     """
+    names = documents.columns
+    text = [name.lower() for name in names].index("text")
+    kept = documents.toDF(*(f"c{i}" for i in range(len(names))))  # mapInArrow can't read columns with a dot in their name
     for items in _blocks(benchmark, F.col("item_id"), F.col("text").alias("text")):
         suffixes = TestSuffixes(items, window)
 
         def clean(batches: Iterator[pa.RecordBatch], suffixes: TestSuffixes = suffixes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hits = _search(suffixes, batch.column("text"), [None] * batch.num_rows)
+                hits = _search(suffixes, batch.column(text), [None] * batch.num_rows)
                 yield batch.filter(pa.array([n == 0 for _, _, n, _ in hits], pa.bool_()))
 
-        documents = documents.mapInArrow(clean, documents.schema)
-    return documents
+        kept = kept.mapInArrow(clean, kept.schema)
+    return kept.toDF(*names)
 
 
 def contamination_report(spark, sf_dir: str) -> DataFrame:

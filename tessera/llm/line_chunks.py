@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import saved
+from tessera.llm.tables import own_columns, saved, unused_name
 
 #: One line in so many ends a chunk.
 CHUNK_LINES = 3
@@ -77,11 +77,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     of lines removed. Columns pass through; a null text stays null, and a text may become empty. Rows of equal id lose the lines that any
     of them loses; rows without an id stay as they are.
     """
-    joined = documents.join(_repeated_lines(documents), F.col("doc_id") == F.col("_id"), "left")
+    key, lost = unused_name(documents, "_id"), unused_name(documents, "_lost")
+    repeated = _repeated_lines(documents).select(F.col("_id").alias(key), F.col("_lost").alias(lost))
+    joined = documents.join(repeated, F.col("doc_id") == F.col(key), "left")
     lines = F.split(F.col("text").cast("string"), "\n")
-    kept = F.array_join(F.filter(F.transform(lines, lambda c, i: F.struct(c.alias("c"), i.alias("i"))), lambda x: ~F.array_contains("_lost", x["i"]))["c"], "\n")
-    columns = [F.when(F.col("_lost").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "n_chunks_removed"]
-    return joined.select(*columns, F.coalesce(F.size("_lost"), F.lit(0)).alias("n_chunks_removed"))
+    kept = F.array_join(F.filter(F.transform(lines, lambda c, i: F.struct(c.alias("c"), i.alias("i"))), lambda x: ~F.array_contains(lost, x["i"]))["c"], "\n")
+    columns = [F.when(F.col(lost).isNull(), F.col("text")).otherwise(kept).alias("text") if name == "text" else column for name, column in zip(documents.columns, own_columns(documents)) if name != "n_chunks_removed"]
+    return joined.select(*columns, F.coalesce(F.size(lost), F.lit(0)).alias("n_chunks_removed"))
 
 
 def corpus_without_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import saved
+from tessera.llm.tables import own_columns, saved, unused_name
 
 DOMAINS = ["clean", "low_quality", "toxic"]
 #: Target shares of the tokens.
@@ -93,9 +93,11 @@ def document_rates(documents: DataFrame, labels: DataFrame, weights: dict[str, f
 
 def mix_documents(documents: DataFrame, labels: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:
     """The documents as often as :func:`document_rates` says, with their columns. Rows of equal id share the highest number."""
-    taken = document_rates(documents, labels, weights).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    repeated = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(documents.columns)
+    key, copies = unused_name(documents, "_id"), unused_name(documents, "_copies")
+    taken = document_rates(documents, labels, weights).groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies)).where(F.col(copies) > 0)
+    joined = documents.join(taken, F.col("doc_id").eqNullSafe(F.col(key)))
+    repeated = joined.select(*own_columns(documents), F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copies))
+    return repeated.drop(copies)
 
 
 def corpus_rates(spark: SparkSession, sf_dir: str) -> DataFrame:

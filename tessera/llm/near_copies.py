@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import saved
+from tessera.llm.tables import own_columns, saved
 from tessera.llm.words import LOWER, NOT_SPACE, mix, pieces, prefix_sums, stretch_hashes, word_spans
 
 #: N-grams that similar sets of ``n`` share among their first ones: this number plus one in ``SHARED_PART``.
@@ -229,7 +229,7 @@ def keep_first_copies(documents: DataFrame, size: int = 5, percent: int = 80) ->
     Kept rows pass through unchanged. Documents without an id, or without words, are all kept.
     """
     later = near_copy_classes(documents, size, percent).where("component_id != doc_id").select("doc_id").distinct()
-    return documents.join(later, "doc_id", "left_anti").select(documents.columns)
+    return documents.join(later, "doc_id", "left_anti").select(own_columns(documents))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import scratch_path
 
@@ -24,3 +25,16 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def own_columns(frame: DataFrame) -> list[Column]:
+    """All columns, whatever characters their names have."""
+    return [F.col("`" + name.replace("`", "``") + "`") for name in frame.columns]
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores put before it until no column has it."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
