@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import clustering as km
 from tessera.operators import spatial
+from tessera.sources.json_records import json_objects
 from tessera.streaming import flags, geo
 from tests import json_brute
 
@@ -183,3 +184,15 @@ def test_point_streams_without_rectangles(spark, tmp_path):
     points.write.parquet(str(tmp_path / "src"))
     for i, stream in enumerate([geo.spatial_join_stream, geo.points_per_rect_stream]):
         assert stream(spark, str(tmp_path / "src"), points.schema, rects, str(tmp_path / f"o{i}"), str(tmp_path / f"c{i}")).count() == 0
+
+
+def test_short_files_are_read_in_few_tasks(spark):
+    # Made-up lines; the first file stands in two splits and ends inside an object.
+    lines = [("a", 0, '}{"v": "}", "m": {'), ("a", 9, '"w": 1}} {"v": 2}{'), ("a", 9, '"v": 3'), ("b", 0, None), ("b", 0, '{"v": 4}')]
+    rows = [(file, start, BASE, text) for file, start, text in lines]
+    batch = spark.createDataFrame(rows, "file string, _bs long, arrived_at timestamp, text string").coalesce(1)
+    found = flags.batch_objects(batch)
+    numbered = spark.createDataFrame([("a", 1, lines[0][2]), ("a", 2, lines[1][2]), ("a", 3, lines[2][2]), ("b", 1, None), ("b", 2, lines[4][2])],
+                                     "file string, line_no long, text string")
+    assert found.rdd.getNumPartitions() == 1
+    assert sorted(map(tuple, found.drop("arrived_at").collect())) == sorted(map(tuple, json_objects(numbered).collect()))
