@@ -196,3 +196,16 @@ def test_short_files_are_read_in_few_tasks(spark):
                                      "file string, line_no long, text string")
     assert found.rdd.getNumPartitions() == 1
     assert sorted(map(tuple, found.drop("arrived_at").collect())) == sorted(map(tuple, json_objects(numbered).collect()))
+
+
+def test_ingest_stream_reads_short_and_long_files_alike(spark, tmp_path, monkeypatch):
+    items = _file_set()
+    src = str(tmp_path / "src")
+    _write(src, items)
+    tables = []
+    for name, block_lines in (("short", 8192), ("long", 10)):
+        monkeypatch.setattr(flags, "BLOCK_LINES", block_lines)
+        out, cut = str(tmp_path / name / "r"), str(tmp_path / name / "q")
+        records = flags.json_records_ingest_stream(spark, src + "/day/*.json", out, cut, str(tmp_path / name / "ck"))
+        tables.append([sorted(map(tuple, t.collect())) for t in (records, spark.read.parquet(cut).drop("batch"))])
+    assert tables[0] == tables[1] and all(tables[0])
