@@ -209,3 +209,9 @@ def test_ingest_stream_reads_short_and_long_files_alike(spark, tmp_path, monkeyp
         records = flags.json_records_ingest_stream(spark, src + "/day/*.json", out, cut, str(tmp_path / name / "ck"))
         tables.append([sorted(map(tuple, t.collect())) for t in (records, spark.read.parquet(cut).drop("batch"))])
     assert tables[0] == tables[1] and all(tables[0])
+
+
+def test_dedup_stream_writes_new_ids_as_one_small_file(spark, tmp_path):
+    _write(str(tmp_path / "src"), _file_set())
+    flags.flags_count_dedup_stream(spark, str(tmp_path / "src") + "/day/*.json", str(tmp_path / "c"), str(tmp_path / "seen"), str(tmp_path / "ck"))
+    assert len(list((tmp_path / "seen" / "batch=0").glob("part-*"))) == 1
