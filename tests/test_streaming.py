@@ -215,3 +215,11 @@ def test_dedup_stream_writes_new_ids_as_one_small_file(spark, tmp_path):
     _write(str(tmp_path / "src"), _file_set())
     flags.flags_count_dedup_stream(spark, str(tmp_path / "src") + "/day/*.json", str(tmp_path / "c"), str(tmp_path / "seen"), str(tmp_path / "ck"))
     assert len(list((tmp_path / "seen" / "batch=0").glob("part-*"))) == 1
+
+
+def test_hourly_stream_writes_its_hours_as_one_small_file(spark, tmp_path):
+    _write(str(tmp_path / "src"), _file_set())
+    flags.flags_count_hourly_stream(spark, str(tmp_path / "src") + "/day/*.json", str(tmp_path / "c"), str(tmp_path / "closed"),
+                                    str(tmp_path / "arr"), str(tmp_path / "ck"))
+    for table in ("c", "closed"):
+        assert len(list((tmp_path / table / "batch=0").glob("part-*"))) == 1
