@@ -112,3 +112,15 @@ def test_choose_k_prefers_the_elbow(spark):
     pts = spark.createDataFrame(rows, "point_id long, x double, y double")
     got = {r.k: r.chosen for r in km.choose_k(pts, ks=(2, 3, 4, 5, 6)).collect()}
     assert got[4] is True and sum(got.values()) == 1
+
+
+def test_many_points_in_one_partition_are_dealt_out(spark, monkeypatch):
+    points = spark.range(40).selectExpr("double(id % 7) AS x", "double(id % 5) AS y").coalesce(1)
+    seeds = [km.Centroid(0, 0.0, 0.0), km.Centroid(1, 6.0, 4.0)]
+    before = km.lloyd(points, seeds)
+    monkeypatch.setattr(km, "POINTS_PER_TASK", 10)
+    sizes = []
+    monkeypatch.setattr(km, "_spread", lambda pts, n, spread=km._spread: sizes.append(n) or spread(pts, n))
+    after = km.lloyd(points, seeds)
+    assert sizes == [40] and km._spread(points, 40).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert same_rows(after.history, before.history)
