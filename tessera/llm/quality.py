@@ -15,8 +15,6 @@ from tessera.llm.tables import own_columns, saved
 
 #: Hash buckets for one-word n-grams, and as many for two-word ones.
 BUCKETS = 10_000
-#: Trusted documents that the target distribution is counted on, at most, and as many bad ones for the threshold.
-TRUSTED_SAMPLE = 10_000
 #: Steps of the score at which a threshold is tried.
 SCORE_STEP = 0.001
 
@@ -61,10 +59,9 @@ def _with_grams(texts: DataFrame) -> DataFrame:
     return singles.withColumn("_grams", F.concat("_single", pairs)).drop("_single")
 
 
-def _sample(labels: DataFrame, condition: str) -> DataFrame:
-    """A bounded, repeatable sample of the labelled documents that meet a condition."""
-    chosen = labels.where("doc_id is not null").where(condition).select("doc_id").distinct()
-    return chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE)
+def labelled_documents(labels: DataFrame, condition: str) -> DataFrame:
+    """The ``doc_id`` of every labelled document that meets a condition, once each."""
+    return labels.where("doc_id is not null").where(condition).select("doc_id").distinct()
 
 
 def ngram_scores(documents: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -73,13 +70,18 @@ def ngram_scores(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     Documents without n-grams are left out. Rows of equal id are scored as one document. Without
     trusted documents every score is 0.
     """
-    grams = _with_grams(documents.select("doc_id", F.col("text").cast("string").alias("text"))).select("doc_id", F.explode_outer("_grams").alias("gram")).where("gram is not null")
-    marked = grams.join(F.broadcast(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
+
+    def grams(of: DataFrame, *keep: str) -> DataFrame:
+        return _with_grams(of).select(*keep, F.explode_outer("_grams").alias("gram")).where("gram is not null")
+
+    # Texts are marked before they are cut up: many labels need a shuffle, and texts are smaller than their n-grams.
+    marked = grams(texts.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"), "trusted")
     counts = saved(marked.groupBy("gram").agg(F.count("*").alias("n_all"), F.count("trusted").alias("n_trusted")), "gram-counts")
     n_all, n_trusted = counts.agg(F.coalesce(F.sum("n_all"), F.lit(0)), F.coalesce(F.sum("n_trusted"), F.lit(0))).first()
     share = {c: (F.col(c) + 1.0) / float(n + 2 * BUCKETS) for c, n in (("n_all", n_all), ("n_trusted", n_trusted))}
     ratios = counts.select("gram", (F.log(share["n_trusted"] / share["n_all"]) if n_trusted else F.lit(0.0)).alias("ratio"))
-    return grams.join(F.broadcast(ratios), "gram").groupBy("doc_id").agg(F.avg("ratio").alias("score"))
+    return grams(texts, "doc_id").join(F.broadcast(ratios), "gram").groupBy("doc_id").agg(F.avg("ratio").alias("score"))
 
 
 def best_threshold(good: DataFrame, bad: DataFrame) -> float | None:
@@ -109,10 +111,10 @@ def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     or over 30 % of them in repeated windows of eight), ``score`` and ``kept``. A null text counts as
     empty and fails. Without labels of both kinds, the fixed rules alone decide.
     """
-    trusted = saved(_sample(labels, "quality = 1 and coalesce(toxic, 0) = 0"), "trusted")
+    trusted = saved(labelled_documents(labels, "quality = 1 and coalesce(toxic, 0) = 0"), "trusted")
     scores = saved(ngram_scores(documents, trusted), "scores")
-    bad = _sample(labels, "quality = 0")
-    threshold = best_threshold(scores.join(F.broadcast(trusted), "doc_id"), scores.join(F.broadcast(bad), "doc_id"))
+    bad = labelled_documents(labels, "quality = 0")
+    threshold = best_threshold(scores.join(trusted, "doc_id"), scores.join(bad, "doc_id"))
     texts = documents.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     measured = with_repeated_words(texts.withColumns(text_measures(F.col("text"))).drop("text"))
     measured = measured.withColumns({"n_words": F.size("words").cast("bigint"), "word_chars": F.length(F.concat_ws("", "words")).cast("bigint")}).drop("words")
