@@ -91,6 +91,14 @@ def test_ingest_stream_quarantines_cut_objects(spark, tmp_path):
     assert len(quarantined) == 1 and quarantined[0].snippet.startswith('{"ID": 999')
 
 
+def test_ingest_stream_writes_no_empty_quarantine_batches(spark, tmp_path):
+    items = _file_set()  # the last of three batches has the file that is cut off
+    _write(str(tmp_path / "src"), items)
+    flags.json_records_ingest_stream(spark, str(tmp_path / "src/day/*.json"), str(tmp_path / "r"), str(tmp_path / "q"),
+                                     str(tmp_path / "ck"), max_files_per_trigger=4)
+    assert sorted(os.listdir(tmp_path / "q")) == ["batch=0", "batch=2"]
+
+
 def _hourly_reference(items, delay=dt.timedelta(hours=2)):
     out = collections.Counter()
     arrivals = sorted({a for _, _, a in items})
