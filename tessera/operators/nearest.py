@@ -5,6 +5,9 @@ down, each cell with points keeps the cells with boxes that may hold the nearest
 cell whose closest edge is farther than the farthest corner of another one is out, with all that lies below.
 Distances are compared in cells, so a point far from all boxes costs as many steps as one among them, and no
 step compares it with all boxes. Only boxes of the cells that remain are measured.
+
+These boxes are gathered once for each cell of points, in lists of bounded length, and a point is measured against
+a whole list at once. So points move with one row for each list, not for each box near them.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from tessera.operators.grid import FANOUT, box_cells, default_cell_size
 from tessera.session import stored
 
 _BITS = 2
+#: Boxes in one list, at most.
+LIST_BOXES = 1000
 
 
 def _cell_size(boxes: DataFrame) -> float:
@@ -56,6 +61,27 @@ def _near_cells(points: DataFrame, boxes: DataFrame) -> DataFrame:
     return pairs
 
 
+def _box_lists(near: DataFrame, boxes: DataFrame, name: str) -> DataFrame:
+    """The boxes near each cell of points (``qi``, ``qj``), each once, in one or more lists ``boxes``."""
+    edges = ["xmin", "xmax", "ymin", "ymax"]
+    found = near.join(boxes, ["ci", "cj"]).select("qi", "qj", *edges, F.col(name).alias("name"))
+    # A box may lie in many of the near cells. One shuffle serves all that follows.
+    found = found.repartition("qi", "qj").distinct()
+    place = F.row_number().over(Window.partitionBy("qi", "qj").orderBy(*edges))
+    listed = found.withColumn("list", F.floor((place - 1) / LIST_BOXES))
+    return listed.groupBy("qi", "qj", "list").agg(F.collect_list(F.struct(*edges, "name")).alias("boxes")).drop("list")
+
+
+def _nearest_listed(name: str) -> Column:
+    """The smallest squared distance from ``x``, ``y`` to a box of the list ``boxes``, with that box's name."""
+    def measured(box: Column) -> Column:
+        dx = F.greatest(box["xmin"] - F.col("x"), F.lit(0.0), F.col("x") - box["xmax"])
+        dy = F.greatest(box["ymin"] - F.col("y"), F.lit(0.0), F.col("y") - box["ymax"])
+        return F.struct((_square(dx) + _square(dy)).alias("square"), box["name"].alias(name))
+
+    return F.array_min(F.transform("boxes", measured))
+
+
 def _square(c: Column) -> Column:
     return c * c
 
@@ -78,9 +104,7 @@ def nearest_boxes(points: DataFrame, boxes: DataFrame, name: str, cell: float |
         own = cells.where(F.col("_lvl") == level).drop("_lvl").withColumnsRenamed({"_gx": "ci", "_gy": "cj"})
         at = places.withColumns({"qi": F.floor(F.col("x") / size), "qj": F.floor(F.col("y") / size)})
         near = _near_cells(stored(at.select("qi", "qj").distinct(), "cells"), stored(own.select("ci", "cj").distinct(), "cells"))
-        dx = F.greatest(F.col("xmin") - F.col("x"), F.lit(0.0), F.col("x") - F.col("xmax"))
-        dy = F.greatest(F.col("ymin") - F.col("y"), F.lit(0.0), F.col("y") - F.col("ymax"))
-        found.append(at.join(near, ["qi", "qj"]).join(own, ["ci", "cj"]).select("x", "y", F.struct((dx * dx + dy * dy).alias("square"), F.col(name)).alias("best")))
+        found.append(at.join(_box_lists(near, own, name), ["qi", "qj"]).select("x", "y", _nearest_listed(name).alias("best")))
     if not found:
         return points.withColumns({name: F.lit(None).cast(boxes.schema[name].dataType), "distance": F.lit(None).cast("double")})
     every = found[0]

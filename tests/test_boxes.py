@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from tessera.operators import nearest
 from tessera.operators.nearest import nearest_boxes
 from tessera.operators.overlaps import box_zones, overlapping_boxes
 from tests.conftest import same_rows
@@ -48,6 +49,18 @@ def test_nearest_without_boxes_or_points(spark):
     assert [r.distance for r in nearest_boxes(p, b, "name").collect()] == [math.sqrt(5)]
 
 
+def test_points_meet_near_boxes_as_bounded_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_BOXES", 4)
+    boxes = [(f"r{i:02d}", i / 10, i / 10, 0.0, 0.0) for i in range(10)] + [("copy", 0.3, 0.3, 0.0, 0.0)]
+    b = spark.createDataFrame(boxes, BOXES)
+    near = spark.createDataFrame([(0, 0, 0, 0), (0, 0, 1, 0)], "qi long, qj long, ci long, cj long")
+    twice = b.selectExpr("*", "0L AS ci", "0L AS cj").union(b.selectExpr("*", "1L AS ci", "0L AS cj"))
+    assert sorted(len(r.boxes) for r in nearest._box_lists(near, twice, "name").collect()) == [3, 4, 4]
+    p = spark.createDataFrame([(i, i / 10, 1.0) for i in range(10)], "id long, x double, y double")
+    expected = [(i, i / 10, 1.0, "copy" if i == 3 else f"r{i:02d}", 1.0) for i in range(10)]
+    assert same_rows(nearest_boxes(p, b, "name", 5.0).collect(), expected)
+
+
 def _touch(a, b):
     return a[1] <= b[2] and b[1] <= a[2] and a[3] <= b[4] and b[3] <= a[4]
 
