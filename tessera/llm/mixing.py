@@ -1,6 +1,6 @@
 """Choose how much of each document to train on, so that domains reach target shares of the tokens.
 
-A document needn't belong to one domain: a classifier trained on labelled documents gives each one
+A document needn't belong to one domain: a classifier trained on all labelled documents gives each one
 its probability for every domain. Projected gradient descent then fits a rate of at least 0 for
 every document, such that the expected tokens of each domain meet their target by least squares.
 The driver sees one number per domain and step; rates follow from them wherever they are needed.
@@ -19,8 +19,6 @@ from tessera.llm.tables import own_columns, saved, unused_name
 DOMAINS = ["clean", "low_quality", "toxic"]
 #: Target shares of the tokens.
 WEIGHTS = {"clean": 0.98, "low_quality": 0.015, "toxic": 0.005}
-#: Labelled documents of each domain that the classifier is trained on, at most.
-TRAINING_DOCUMENTS = 4000
 FEATURES = 1 << 15
 STEPS = 30
 #: Rates this close below 1 count as 1, since posteriors are never exactly 1 and clean text is to stay.
@@ -43,9 +41,7 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     label = F.when(F.col("toxic") == 1, 2.0).when(F.col("quality") == 0, 1.0).when(F.col("quality") == 1, 0.0)
     known = labels.select("doc_id", label.alias("label")).where("label is not null and doc_id is not null").dropDuplicates(["doc_id"])
-    parts = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS) for k in range(len(DOMAINS))]
-    chosen = parts[0].union(parts[1]).union(parts[2])
-    training = saved(_features(texts.join(F.broadcast(chosen), "doc_id")).select("label", "features"), "labelled")
+    training = saved(_features(texts.join(known, "doc_id")).select("label", "features"), "labelled")
     if training.select("label").distinct().count() < 2:
         return _features(texts).select("doc_id", "n_tokens", F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)).alias("posteriors"))
     model = LogisticRegression(regParam=2e-3, maxIter=60, family="multinomial").fit(training)

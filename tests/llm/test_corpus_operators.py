@@ -6,12 +6,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from tessera.llm.decontaminate import benchmark_overlap, remove_contaminated
 from tessera.llm.html_text import main_text
 from tessera.llm.licenses import find_licenses
 from tessera.llm.line_chunks import remove_repeated_passages
-from tessera.llm.mixing import document_rates, mix_documents
+from tessera.llm.mixing import document_rates, domain_posteriors, mix_documents
 from tessera.llm.near_copies import keep_first_copies, near_copy_classes
 from tessera.llm.quality import judge_quality
 from tessera.llm.suffix_dedup import remove_repeated_bytes
@@ -189,6 +190,16 @@ def test_mixing_keeps_clean_text_and_cuts_toxic_text(spark):
     assert mix_documents(documents.limit(0), labels).count() == 0
 
 
+def test_mixing_learns_from_all_labelled_documents(spark, monkeypatch):
+    # Invented documents: one word stands for each kind of text.
+    documents = spark.range(9000).selectExpr("id AS doc_id", "if(id % 9 = 0, 'vile', 'meeting') AS text")
+    labels = documents.selectExpr("doc_id", "1 AS quality", "int(doc_id % 9 = 0) AS toxic")
+    trained, fit = [], LogisticRegression.fit
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, rows: trained.append(rows.count()) or fit(self, rows))
+    domain_posteriors(documents, labels).count()
+    assert trained == [9000]
+
+
 def test_mixing_meets_small_shares(spark):
     # Invented documents: a few words stand for each kind of text.
     kinds = ["the meeting starts at noon near the old library", "vile hateful insult nasty threat scum awful creep"]
