@@ -1,13 +1,15 @@
 """Find licence notices in documents and name the licence family.
 
 Notices are judged as paragraphs, however their lines are wrapped. A logistic regression over one- and
-two-word n-grams, trained on notices of the known families, on other notices and on paragraphs of the
-corpus itself, gives each paragraph a family or none. A prediction counts only above a probability that
+two-word n-grams, trained on notices of the known families, on other notices and on all ordinary
+paragraphs of the corpus itself, gives each paragraph a family or none. A prediction counts only above a probability that
 hardly any ordinary paragraph reaches, and a family only if the paragraph has most words of one of its
 notices; otherwise the licence is called unknown.
 
 Few paragraphs are ever scored: from the weights follows a short list of n-grams without which no
-paragraph can reach the threshold, and only paragraphs with one of them go to the model.
+paragraph can reach the threshold, and only paragraphs with one of them go to the model. To the model a
+paragraph is the set of n-grams that it shares with the notices. Few such sets differ, so all ordinary
+paragraphs are trained on as a short table of sets and how often each occurs.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.patterns import NO_WORD, WORD
 from tessera.llm.tables import saved
 
 #: Usual notices by licence family, one text for each paragraph.
@@ -74,12 +77,17 @@ OTHER_NOTICES = [
     "Unauthorized copying of this file is strictly prohibited",
 ]
 FAMILIES = ["none", *NOTICES, "unknown"]
-#: Documents that ordinary paragraphs are taken from, and such paragraphs to train on, at most. As many again set the threshold.
-ORDINARY_DOCUMENTS = 2000
-ORDINARY_PARAGRAPHS = 4000
+#: Words and pairs of words that speak of licences. A paragraph with none of them is ordinary.
+LICENCE_TERMS = [
+    *("license", "licenses", "licensed", "licensee", "sublicense", "licence", "licences", "licenced", "copyright", "copyrights", "copyrighted"),
+    *("redistribute", "redistributed", "redistribution", "redistributions", "cc by", "rights reserved", "public domain", "free software"),
+    *("unauthorized copying", "unauthorised copying", "permission is", "permission notice", "as is"),
+]
+#: Weight of all ordinary paragraphs together in the training, or their number if that is lower.
+ORDINARY_WEIGHT = 4000.0
 #: N-grams that more than this share of ordinary paragraphs have tell nothing and are left out.
 MAX_ORDINARY_SHARE = 0.002
-#: Weight of a notice in the training, next to 1 for an ordinary paragraph, as notices are few.
+#: Weight of a notice in the training.
 NOTICE_WEIGHT = 10.0
 #: Share of ordinary paragraphs that must stay below the threshold.
 ORDINARY_SHARE = 0.999
@@ -88,29 +96,27 @@ MIN_PROBABILITY = 0.9
 #: A line of more characters isn't wrapped, so the next line starts a paragraph.
 WRAPPED_LINE = 120
 
-_WORD = r"[^\s!-/:-@\[-`{-~]+"
 #: Line feeds between paragraphs: after the end of a sentence, after a long line, and next to an empty line.
 _BREAK = rf"\n(?:(?<=[.!?:;。！？][\"')\]]?[ \t\r]?\n)|(?<=[^\n]{{{WRAPPED_LINE}}}\n)|(?=[\s#*/;-]*(?:\n|\z))|(?<=\n[ \t\r#*/;-]{{0,8}}\n))"
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0))
-
-
-def _grams(words: Column) -> Column:
-    """The words, and each word with the one before it."""
-    before = F.concat(F.array(F.lit("")), words)
-    return F.concat(words, F.zip_with(before, words, lambda a, b: F.concat_ws(" ", a, b)))
+    return F.split(F.lower(text), NO_WORD)
 
 
-def _with_words(paragraphs: DataFrame) -> DataFrame:
-    """Add ``words`` and ``grams``, the one- and two-word n-grams of ``notice``."""
-    worded = paragraphs.withColumn("words", _words(F.col("notice")))
-    return worded.withColumn("grams", _grams(F.col("words")))
+def _with_grams(paragraphs: DataFrame, known: list[str]) -> DataFrame:
+    """Add ``grams``: those of the known one- and two-word n-grams that ``notice`` has, in order."""
+    parts = sorted({word for gram in known for word in gram.split(" ")})
+    worded = paragraphs.withColumn("_words", _words(F.col("notice")))
+    # A pair is put together only where both its words can be part of a known one.
+    kept = worded.withColumn("_kept", F.transform("_words", lambda w: F.when(w.isin(parts), w)))
+    pairs = F.expr("zip_with(_kept, slice(_kept, 2, 1 << 30), (a, b) -> if(a is null or b is null, null, concat(a, ' ', b)))")
+    grams = F.filter(F.concat("_kept", pairs), lambda g: F.coalesce(g.isin(known), F.lit(False)))
+    return kept.withColumn("grams", F.array_sort(F.array_distinct(grams))).drop("_words", "_kept")
 
 
 def _python_words(text: str) -> list[str]:
-    return re.findall(_WORD, text.lower())
+    return re.findall(WORD, text.lower())
 
 
 def _training_notices() -> list[tuple[float, str]]:
@@ -131,14 +137,17 @@ def _template_share(words: Column, family: str) -> Column:
     return F.greatest(F.lit(0.0), *(F.size(F.array_intersect(words, n)) / F.size(n) for n in texts))
 
 
-def _ordinary_paragraphs(documents: DataFrame) -> DataFrame:
-    """A bounded, repeatable sample of distinct paragraphs that don't speak of licences: ``hash``, ``notice``."""
-    chosen = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(ORDINARY_DOCUMENTS)
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id", "left_semi")
-    paragraphs = texts.select(F.explode(F.split("text", _BREAK)).alias("notice")).where(F.col("notice").rlike(_WORD))
-    plain = paragraphs.where(~F.col("notice").rlike(r"(?i)licen[cs]e|copyright|\bCC BY\b|\brights reserved\b|public domain|unauthori[sz]ed copying|permission (?:is hereby|notice)|redistribut|free software|as is\b"))
-    hashed = plain.select(F.xxhash64("notice").alias("hash"), "notice").dropDuplicates(["hash"])
-    return hashed.orderBy("hash").limit(2 * ORDINARY_PARAGRAPHS)
+def _paragraphs(documents: DataFrame) -> DataFrame:
+    """``row``, ``doc_id``, ``place`` and ``notice``, the text, of every paragraph."""
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("text").cast("string").alias("text"))
+    return texts.select("row", "doc_id", F.posexplode(F.split("text", _BREAK)).alias("place", "notice"))
+
+
+def ordinary_grams(documents: DataFrame, known: list[str]) -> DataFrame:
+    """The sets of known n-grams (``grams``) in all different paragraphs that don't speak of licences, and the number ``n`` of paragraphs with each."""
+    worded = _with_grams(_paragraphs(documents).select("notice").where(F.col("notice").rlike(WORD)), sorted({*known, *LICENCE_TERMS}))
+    plain = worded.where(~F.arrays_overlap("grams", F.array(*map(F.lit, LICENCE_TERMS))))
+    return plain.select(F.xxhash64("notice").alias("hash"), "grams").distinct().groupBy("grams").agg(F.count("*").alias("n"))
 
 
 def telling_grams(model: LogisticRegressionModel, vocabulary: list[str], threshold: float) -> list[str]:
@@ -167,39 +176,38 @@ def find_licenses(documents: DataFrame) -> DataFrame:
     notice. Null and empty texts have no notices; repeated rows are each reported; texts are read whole,
     and other columns are ignored.
     """
-    spark = documents.sparkSession
-    notices = _with_words(spark.createDataFrame(_training_notices(), "label double, notice string").coalesce(1))
-    sample = saved(_with_words(_ordinary_paragraphs(documents)).select("grams", (F.pmod("hash", F.lit(2)) == 0).alias("held_out")), "ordinary-paragraphs").coalesce(1)
-    known = {g for _, n in _training_notices() for w in [_python_words(n)] for g in [*w, *map(" ".join, zip(w, w[1:]))]}
-    counts = sample.select(F.explode(F.array_distinct("grams")).alias("gram")).where(F.col("gram").isin(*known)).groupBy("gram").count()
-    usual = {r.gram for r in counts.where(F.col("count") > MAX_ORDINARY_SHARE * sample.count()).collect()}
-    vocabulary = sorted(known - usual)
+    notices = documents.sparkSession.createDataFrame(_training_notices(), "label double, notice string").coalesce(1)
+    known = sorted({g for _, n in _training_notices() for w in [_python_words(n)] for g in [*w, *map(" ".join, zip(w, w[1:]))]})
+    sets = saved(ordinary_grams(documents, known), "ordinary-paragraphs")
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    counts = sets.select(F.explode("grams").alias("gram"), "n").groupBy("gram").agg(F.sum("n").alias("n"))
+    usual = {r.gram for r in counts.where(F.col("n") > MAX_ORDINARY_SHARE * total).collect()}
+    vocabulary = [g for g in known if g not in usual]
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features")
     counter.setBinary(True)
-    ordinary = counter.transform(sample)
-    training = ordinary.where("not held_out").select(F.lit(0.0).alias("label"), "features", F.lit(1.0).alias("weight"))
-    training = training.union(counter.transform(notices).select("label", "features", F.lit(NOTICE_WEIGHT).alias("weight"))).coalesce(1)
+    telling_sets = sets.groupBy(F.filter("grams", lambda g: g.isin(vocabulary)).alias("grams")).agg(F.sum("n").alias("n"))
+    ordinary = counter.transform(saved(telling_sets, "ordinary-features"))
+    weight = F.col("n") * min(1.0, ORDINARY_WEIGHT / max(total, 1))
+    training = ordinary.select(F.lit(0.0).alias("label"), "features", weight.alias("weight"))
+    training = training.union(counter.transform(_with_grams(notices, known)).select("label", "features", F.lit(NOTICE_WEIGHT).alias("weight")))
     model = LogisticRegression(regParam=1e-4, maxIter=60, weightCol="weight", standardization=False, family="multinomial").fit(training)
 
     def judged(paragraphs: DataFrame) -> DataFrame:
         return model.transform(paragraphs).withColumn("chances", vector_to_array("probability")).withColumn("probability", 1 - F.col("chances")[0])
 
-    highest = judged(ordinary.where("held_out")).agg(F.percentile("probability", F.lit(ORDINARY_SHARE))).first()[0]
+    highest = judged(ordinary).agg(F.percentile(F.round("probability", 4), F.lit(ORDINARY_SHARE), F.col("n"))).first()[0]
     threshold = min(max(highest or 0.0, MIN_PROBABILITY), 0.999)
     telling = F.array(*map(F.lit, telling_grams(model, vocabulary, threshold)))
 
-    def tells(text: str) -> Column:
-        return F.arrays_overlap(_grams(_words(F.col(text))), telling)
-
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where(tells("text"))
-    paragraphs = texts.withColumn("row", F.monotonically_increasing_id()).select("row", "doc_id", F.posexplode(F.split("text", _BREAK)).alias("place", "notice"))
+    paragraphs = _with_grams(_paragraphs(documents), known)
     paragraphs = paragraphs.withColumn("n_lines", F.length("notice") - F.length(F.replace("notice", F.lit("\n"), F.lit(""))) + 1)
     # Paragraphs that can't be notices lose their text here; only their lines still count.
-    paragraphs = paragraphs.withColumn("notice", F.when(tells("notice"), F.col("notice")))
+    tells = F.arrays_overlap("grams", telling)
+    paragraphs = paragraphs.select("row", "doc_id", "place", "n_lines", F.when(tells, F.struct("notice", "grams")).alias("found"))
     above = Window.partitionBy("row").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    placed = paragraphs.withColumn("line_no", F.coalesce(F.sum("n_lines").over(above), F.lit(0)).cast("int")).where("notice is not null")
-    found = judged(counter.transform(_with_words(placed))).where(F.col("probability") > threshold)
-    fit = F.array(F.lit(0.0), *(_template_share(F.col("words"), f) for f in NOTICES), F.lit(0.0))
+    placed = paragraphs.withColumn("line_no", F.coalesce(F.sum("n_lines").over(above), F.lit(0)).cast("int")).where("found is not null")
+    found = judged(counter.transform(placed.select("doc_id", "line_no", "n_lines", "found.*"))).where(F.col("probability") > threshold)
+    fit = F.array(F.lit(0.0), *(_template_share(_words(F.col("notice")), f) for f in NOTICES), F.lit(0.0))
     best = F.array_position("chances", F.array_max(F.slice("chances", 2, len(FAMILIES) - 1))).cast("int")
     named = F.when(F.element_at(fit, best) >= MIN_TEMPLATE_SHARE, F.element_at(F.array(*map(F.lit, FAMILIES)), best)).otherwise(F.lit("unknown"))
     return found.select("doc_id", "line_no", "n_lines", "notice", named.alias("family"), "probability")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.llm.licenses import find_licenses
+from tessera.llm.licenses import find_licenses, ordinary_grams
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -34,3 +34,10 @@ def test_a_notice_in_a_very_long_text_and_odd_columns(spark, plain):
     rows = [(k, text, 0) for k, text in plain] + [(None, long + "\nReleased under the MIT License.", 1), (7, " \n\n", 2)]
     got = find_licenses(spark.createDataFrame(rows, "doc_id bigint, text string, `a.row` int").withColumnRenamed("a.row", "probability")).collect()
     assert [(r.doc_id, r.line_no, r.family) for r in got] == [(None, long.count("\n") + 1, "mit")]
+
+
+def test_every_ordinary_paragraph_counts(spark):
+    # Made-up sentences, more than any bounded sample would hold; two in three have words of notices.
+    documents = spark.range(12_000).selectExpr("id AS doc_id", "concat(if(id % 3 = 0, 'Nothing', 'A copy of it'), ' in ', id, '.\nAll rights reserved.') AS text")
+    got = {tuple(r.grams): r.n for r in ordinary_grams(documents.union(documents), ["a", "a copy", "copy", "copy of", "in", "warranty"]).collect()}
+    assert got == {("in",): 4000, ("a", "a copy", "copy", "copy of", "in"): 8000}
