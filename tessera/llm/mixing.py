@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.patterns import WORD_OR_PUNCTUATION
 from tessera.llm.tables import own_columns, saved, unused_name
 
 DOMAINS = ["clean", "low_quality", "toxic"]
@@ -26,7 +27,7 @@ NEAR_ONE = 0.05
 
 
 def _features(texts: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[^\s!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"), F.lit(0))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD_OR_PUNCTUATION), F.lit(0))
     worded = texts.withColumn("words", F.coalesce(words, F.array().cast("array<string>")))
     hashed = HashingTF(numFeatures=FEATURES, binary=True, inputCol="words", outputCol="features").transform(worded)
     return hashed.withColumn("n_tokens", F.size("words").cast("bigint")).drop("words", "text")
