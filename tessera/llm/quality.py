@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.patterns import WORD_OR_PUNCTUATION
 from tessera.llm.tables import own_columns, saved
 
 #: Hash buckets for one-word n-grams, and as many for two-word ones.
@@ -53,7 +54,7 @@ def with_repeated_words(measured: DataFrame, size: int = 8) -> DataFrame:
 
 def _with_grams(texts: DataFrame) -> DataFrame:
     """Add ``_grams``, the buckets of the text's one- and two-word n-grams. Runs of punctuation count as words."""
-    tokens = F.regexp_extract_all("text", F.lit(r"[^\s!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"), F.lit(0))
+    tokens = F.regexp_extract_all("text", F.lit(WORD_OR_PUNCTUATION), F.lit(0))
     singles = texts.withColumn("_single", F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(BUCKETS)).cast("int")))
     pairs = F.expr(f"zip_with(_single, slice(_single, 2, 1 << 30), (a, b) -> {BUCKETS} + pmod(hash(a, b), {BUCKETS}))")
     return singles.withColumn("_grams", F.concat("_single", pairs)).drop("_single")
