@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.patterns import WORD_OR_PUNCTUATION
-from tessera.llm.tables import own_columns, saved
+from tessera.llm.tables import few, own_columns, saved
 
 #: Hash buckets for one-word n-grams, and as many for two-word ones.
 BUCKETS = 10_000
@@ -52,12 +52,18 @@ def with_repeated_words(measured: DataFrame, size: int = 8) -> DataFrame:
     return placed.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint")).drop("_windows", "_ranked", "_places")
 
 
-def _with_grams(texts: DataFrame) -> DataFrame:
-    """Add ``_grams``, the buckets of the text's one- and two-word n-grams. Runs of punctuation count as words."""
+def _hashed_words(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``words``, the buckets of the text's words in their order. Runs of punctuation count as words."""
     tokens = F.regexp_extract_all("text", F.lit(WORD_OR_PUNCTUATION), F.lit(0))
-    singles = texts.withColumn("_single", F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(BUCKETS)).cast("int")))
-    pairs = F.expr(f"zip_with(_single, slice(_single, 2, 1 << 30), (a, b) -> {BUCKETS} + pmod(hash(a, b), {BUCKETS}))")
-    return singles.withColumn("_grams", F.concat("_single", pairs)).drop("_single")
+    return texts.select("doc_id", F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(BUCKETS)).cast("smallint")).alias("words"))
+
+
+def _grams(hashed: DataFrame, *keep: str) -> DataFrame:
+    """A row for each one- and two-word n-gram of :func:`_hashed_words`: its bucket ``gram``, and the columns to keep."""
+    pairs = F.expr(f"zip_with(words, slice(words, 2, 1 << 30), (a, b) -> {BUCKETS} + pmod(hash(a, b), {BUCKETS}))")
+    # A column of its own: Spark generates no code for an explode that has a lambda inside.
+    listed = hashed.withColumn("grams", F.concat(F.col("words").cast("array<int>"), pairs))
+    return listed.select(*keep, F.explode_outer("grams").alias("gram")).where("gram is not null")
 
 
 def labelled_documents(labels: DataFrame, condition: str) -> DataFrame:
@@ -73,16 +79,15 @@ def ngram_scores(documents: DataFrame, trusted: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
 
-    def grams(of: DataFrame, *keep: str) -> DataFrame:
-        return _with_grams(of).select(*keep, F.explode_outer("_grams").alias("gram")).where("gram is not null")
-
-    # Texts are marked before they are cut up: many labels need a shuffle, and texts are smaller than their n-grams.
-    marked = grams(texts.join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left"), "trusted")
-    counts = saved(marked.groupBy("gram").agg(F.count("*").alias("n_all"), F.count("trusted").alias("n_trusted")), "gram-counts")
+    # Hashed words take a fraction of the texts' room, on disk and where many labels need a shuffle.
+    hashed = saved(_hashed_words(texts), "hashed-words")
+    everywhere = _grams(hashed).groupBy("gram").agg(F.count("*").alias("n_all"))
+    in_trusted = _grams(hashed.join(few(trusted), "doc_id", "left_semi")).groupBy("gram").agg(F.count("*").alias("n_trusted"))
+    counts = saved(everywhere.join(in_trusted, "gram", "left").select("gram", "n_all", F.coalesce("n_trusted", F.lit(0)).alias("n_trusted")), "gram-counts", trusted.count())
     n_all, n_trusted = counts.agg(F.coalesce(F.sum("n_all"), F.lit(0)), F.coalesce(F.sum("n_trusted"), F.lit(0))).first()
     share = {c: (F.col(c) + 1.0) / float(n + 2 * BUCKETS) for c, n in (("n_all", n_all), ("n_trusted", n_trusted))}
     ratios = counts.select("gram", (F.log(share["n_trusted"] / share["n_all"]) if n_trusted else F.lit(0.0)).alias("ratio"))
-    return grams(texts, "doc_id").join(F.broadcast(ratios), "gram").groupBy("doc_id").agg(F.avg("ratio").alias("score"))
+    return _grams(hashed, "doc_id").join(F.broadcast(ratios), "gram").groupBy("doc_id").agg(F.avg("ratio").alias("score"))
 
 
 def best_threshold(good: DataFrame, bad: DataFrame) -> float | None:
