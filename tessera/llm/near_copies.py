@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import own_columns, saved
+from tessera.llm.tables import few, own_columns, saved
 from tessera.llm.words import LOWER, NOT_SPACE, mix, pieces, prefix_sums, stretch_hashes, word_spans
 
 #: N-grams that similar sets of ``n`` share among their first ones: this number plus one in ``SHARED_PART``.
@@ -212,9 +212,11 @@ def near_copy_classes(documents: DataFrame, size: int = 5, percent: int = 80) ->
     block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     opened = visits.join(sizes, "group").select("doc_id", "group", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     opened = opened.select("doc_id", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(opened, "doc_id")
+    opened = saved(opened, "opened")
+    texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).join(few(opened), "doc_id")
     kind = documents.schema["doc_id"].dataType.simpleString()
     stars = texts.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high").mapInArrow(_stars(size, percent), f"a {kind}, b {kind}")
+    stars = saved(stars, "stars", opened.count())
 
     # A repeated id joins the classes of its different texts.
     repeated = named.join(sets.select("n", "f1", "f2", F.col("doc_id").alias("first")), ["n", "f1", "f2"])
