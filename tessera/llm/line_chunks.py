@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import own_columns, saved, unused_name
+from tessera.llm.tables import few, own_columns, saved, unused_name
 
 #: One line in so many ends a chunk.
 CHUNK_LINES = 3
@@ -61,8 +61,8 @@ def _repeated_lines(documents: DataFrame) -> DataFrame:
     repeated = hashes.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     suspects = saved(hashes.join(repeated, "hash"), "repeated-hashes")
     wanted = saved(suspects.groupBy("doc_id").agg(F.collect_set("hash").alias("_hashes")), "documents-to-compare")
-    compared = _with_pieces(texts.join(wanted, "doc_id")).select(F.explode_outer(F.expr("filter(transform(_pieces, p -> struct(xxhash64(p.piece) AS hash, p.piece AS piece)), p -> array_contains(_hashes, p.hash))")).alias("p")).select("p.*").where("hash is not null")
-    equal = saved(compared.groupBy("hash").agg(F.count_distinct("piece").alias("texts")).where("texts = 1").select("hash"), "equal-passages")
+    compared = _with_pieces(texts.join(few(wanted), "doc_id")).select(F.explode_outer(F.expr("filter(transform(_pieces, p -> struct(xxhash64(p.piece) AS hash, p.piece AS piece)), p -> array_contains(_hashes, p.hash))")).alias("p")).select("p.*").where("hash is not null")
+    equal = saved(compared.groupBy("hash").agg(F.count_distinct("piece").alias("texts")).where("texts = 1").select("hash"), "equal-passages", wanted.count())
     # A piece that overlaps its own first place stays, or that place would lose lines.
     apart = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") >= F.col("first.place") + F.col("n"))
     later = suspects.where(apart).join(equal, "hash", "left_semi").select("doc_id", F.explode(F.expr("sequence(place, place + n - 1)")).alias("line"))

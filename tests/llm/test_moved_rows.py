@@ -45,3 +45,10 @@ def test_near_copies_move_only_texts_to_compare(corpus, join_plans):
     assert found == {i: 1 if i == 2 else i for i in range(1, 12)}
     moved = [p for p in join_plans if "text#" in p]
     assert moved and all("might_contain" in p for p in moved)
+
+
+def test_repeated_passages_move_only_texts_to_compare(corpus, join_plans):
+    found = {r.doc_id: r.n_chunks_removed for r in line_chunks.remove_repeated_passages(corpus).collect()}
+    assert found == {i: int(i == 2) for i in range(1, 12)}
+    moved = [p for p in join_plans if "text#" in p]
+    assert moved and all("might_contain" in p for p in moved)
