@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.patterns import WORD_OR_PUNCTUATION
-from tessera.llm.tables import own_columns, saved, unused_name
+from tessera.llm.tables import few, own_columns, saved, unused_name
 
 DOMAINS = ["clean", "low_quality", "toxic"]
 #: Target shares of the tokens.
@@ -42,13 +42,16 @@ def domain_posteriors(documents: DataFrame, labels: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     label = F.when(F.col("toxic") == 1, 2.0).when(F.col("quality") == 0, 1.0).when(F.col("quality") == 1, 0.0)
     known = labels.select("doc_id", label.alias("label")).where("label is not null and doc_id is not null").dropDuplicates(["doc_id"])
-    training = saved(_features(texts.join(known, "doc_id")).select("label", "features"), "labelled")
+    known = saved(known, "known")
+    # Hashed words take a fraction of the texts' room, on disk and where many labels need a shuffle.
+    features = saved(_features(texts), "features")
+    training = saved(features.join(few(known), "doc_id").select("label", "features"), "labelled", known.count())
     if training.select("label").distinct().count() < 2:
-        return _features(texts).select("doc_id", "n_tokens", F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)).alias("posteriors"))
+        return features.select("doc_id", "n_tokens", F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0)).alias("posteriors"))
     model = LogisticRegression(regParam=2e-3, maxIter=60, family="multinomial").fit(training)
     chances = vector_to_array("probability")
     filled = F.array(*(F.coalesce(F.get(chances, F.lit(k)), F.lit(0.0)) for k in range(len(DOMAINS))))
-    return model.transform(_features(texts)).select("doc_id", "n_tokens", filled.alias("posteriors"))
+    return model.transform(features).select("doc_id", "n_tokens", filled.alias("posteriors"))
 
 
 def fit_rates(posteriors: DataFrame, weights: dict[str, float]) -> Column:

@@ -40,6 +40,13 @@ def test_quality_moves_hashed_words_of_trusted_documents(spark, corpus, join_pla
     assert "might_contain" in join_plans[0]
 
 
+def test_mixing_moves_hashed_words_of_labelled_documents(spark, corpus, join_plans):
+    labels = spark.createDataFrame([(1, 1, 0), (3, 0, 0)], "doc_id bigint, quality int, toxic int")
+    assert mixing.document_rates(corpus, labels).count() == 11
+    assert join_plans and not any("text#" in p for p in join_plans)
+    assert "might_contain" in join_plans[0]
+
+
 def test_near_copies_move_only_texts_to_compare(corpus, join_plans):
     found = {r.doc_id: r.component_id for r in near_copies.near_copy_classes(corpus).collect()}
     assert found == {i: 1 if i == 2 else i for i in range(1, 12)}
